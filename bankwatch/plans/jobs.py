@@ -17,7 +17,7 @@ from bankwatch.operators import analytics, graph, runs
 from bankwatch.operators.enrich import ENRICHED_COLUMNS, enrich_all_versions
 from bankwatch.operators.facts import FACT_TRANSACTION_COLUMNS
 from bankwatch.operators.features import FEATURE_COLUMNS
-from bankwatch.operators.rules import RULE_FLAGS, hits, label_rules
+from bankwatch.operators.rules import RULE_FLAGS, hits
 from bankwatch.operators.scd2 import SPECS, change_log, history_columns
 from bankwatch.plans import reports
 from bankwatch.plans.state import (
@@ -34,6 +34,14 @@ from bankwatch.sources import feed_files
 from bankwatch.sources import snapshots as snapshot_src
 from bankwatch.sources import terminals as terminal_src
 from bankwatch.sources import transactions as txn_src
+from bankwatch.session import fresh_work_dir
+from bankwatch.plans.warehouse import (
+    TableLanding,
+    TableSource,
+    Warehouse,
+    accumulate_mart,
+    read_mart,
+)
 
 REPORT_DAY = _dt.date(2025, 3, 1)
 RESTATE_DAY = _dt.date(2025, 2, 28)
@@ -398,3 +406,81 @@ def probing_decline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of three or more declines per card."""
     return runs.probing_decline_runs(_state(spark, tables_dir).transactions)
 
+
+
+# ---------------------------------------------------------------- the stored warehouse
+
+# Warehouses already replayed in this process, by (application, tables folder),
+# so queries over the replayed state share one replay.
+_REPLAYED: dict[tuple[str, str], str] = {}
+
+
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_work_dir(spark, label))
+
+
+def replayed_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A warehouse loaded day by day from an empty start over every pending day."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _REPLAYED:
+        feeds = _feeds(spark, tables_dir)
+        wh = _fresh_warehouse(spark, "replay")
+        wh.run_until(TableLanding(feeds), TableSource(feeds))
+        _REPLAYED[key] = wh.root
+    return Warehouse(spark, _REPLAYED[key])
+
+
+def warehouse_replay_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulated fraud mart after replaying every business day in order."""
+    return replayed_warehouse(spark, tables_dir).mart()
+
+
+def advance_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load watermarks after the replay of every business day."""
+    return replayed_warehouse(spark, tables_dir).watermarks().select(
+        "schema_name", "table_name", "max_update_dt")
+
+
+def daily_warehouse_load(spark: SparkSession, tables_dir: str,
+                         day: _dt.date = REPORT_DAY) -> DataFrame:
+    """Mart rows a run for ``day`` writes on a warehouse holding the earlier days."""
+    feeds = _feeds(spark, tables_dir)
+    landing, source = TableLanding(feeds), TableSource(feeds)
+    wh = _fresh_warehouse(spark, "daily")
+    wh.run_until(landing, source, last_day=day - _dt.timedelta(days=1))
+    wh.run_day(landing, source, day)
+    return wh.mart().where(F.col("report_dt") == F.lit(day))
+
+
+def accumulate_fraud_mart(spark: SparkSession, tables_dir: str,
+                          repeat_day: _dt.date = REPORT_DAY) -> DataFrame:
+    """Mart built by adding each day's report in order, then one day's report again."""
+    feeds = _feeds(spark, tables_dir)
+    files = feed_files.feed_file_dates(feeds.feed_inbox).where(F.col("feed") == "transactions")
+    # One row per landed transaction file: a bounded list of business days.
+    days = sorted({r["file_dt"] for r in files.select("file_dt").collect()})
+    mart_dir = fresh_work_dir(spark, "mart")
+    for day in days + [repeat_day]:
+        accumulate_mart(mart_dir, reports.report_for_day(build_state(feeds, day), day), day)
+    return read_mart(spark, mart_dir)
+
+
+def fraud_mart_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct passports per report day and event type of the replayed mart."""
+    return (warehouse_replay_all_days(spark, tables_dir)
+            .groupBy("report_dt", "event_type")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.countDistinct("passport").alias("passports")))
+
+
+def repeat_fraud_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passports flagged on two or more report days of the replayed mart."""
+    mart = warehouse_replay_all_days(spark, tables_dir).where(F.col("passport").isNotNull())
+    return (mart.groupBy("passport")
+            .agg(F.countDistinct("report_dt").alias("days"),
+                 F.count(F.lit(1)).alias("events"),
+                 # At most four distinct event types per passport.
+                 F.concat_ws(",", F.sort_array(F.collect_set("event_type"))).alias("types"),
+                 F.min("event_dt").alias("first_event_dt"),
+                 F.max("event_dt").alias("last_event_dt"))
+            .where(F.col("days") >= 2))

@@ -50,7 +50,9 @@ def _edge_rows(fact: DataFrame, n: int, latest: bool) -> DataFrame:
 
 def day_window_input(fact: DataFrame, day: _dt.date) -> DataFrame:
     """The day's fact rows plus the neighbours their card sequences need."""
-    d = F.to_date("trans_date")
+    # A stored fact is partitioned by transaction day; filtering on that column
+    # prunes the scan to the day's folders.
+    d = F.col("trans_day") if "trans_day" in fact.columns else F.to_date("trans_date")
     on_day = fact.where(d == F.lit(day))
     cards = on_day.where(F.col("card_num").isNotNull()).select("card_num").distinct()
     with_card = fact.where(F.col("card_num").isNotNull())
