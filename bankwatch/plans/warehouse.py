@@ -48,6 +48,7 @@ from bankwatch.operators.scd2 import (
 )
 from bankwatch.plans.reports import report_for_day
 from bankwatch.plans.state import FeedTables, WarehouseState
+from bankwatch.functions.scalars import file_date
 from bankwatch.sources import snapshots as snapshot_src
 from bankwatch.sources.blacklist import ingest_blacklist_files
 from bankwatch.sources.feed_files import feed_file_dates, next_pending_batch
@@ -357,7 +358,12 @@ class Warehouse:
         self._write_history(entity, merged, day)
 
     def _load_transactions(self, landing: Landing, name: str) -> None:
-        checked = check_transaction_lines(landing.transaction_lines(name))
+        self.load_transaction_lines(landing.transaction_lines(name), name)
+
+    def load_transaction_lines(self, raw: DataFrame, name: str) -> int:
+        """Validate one transaction file's raw lines, quarantine the rejects, append
+        unseen ids to the fact and record the file's counts. Returns rows inserted."""
+        checked = check_transaction_lines(raw)
         accepted = accepted_transaction_lines(checked)
         (quarantined_transaction_lines(checked).drop("file_name")
          .write.mode("overwrite").parquet(self.path("quarantine", f"file_name={name}")))
@@ -374,14 +380,42 @@ class Warehouse:
         audit = counts.select("*", F.lit(inserted).cast("bigint").alias("inserted"))
         audit = audit.withColumn("skipped", F.col("accepted") - F.col("inserted"))
         audit.write.mode("overwrite").parquet(self.path("load_audit", f"file_name={name}"))
+        return inserted
 
     def _load_blacklist(self, landing: Landing, name: str) -> None:
-        rows = ingest_blacklist_files(landing.blacklist_rows(name))
+        self.load_blacklist_rows(landing.blacklist_rows(name), name)
+
+    def load_blacklist_rows(self, raw: DataFrame, name: str) -> None:
+        """Append the passports of one blacklist file that the fact does not hold yet."""
+        rows = ingest_blacklist_files(raw)
         fresh = append_blacklist(self.blacklist(), rows)
-        (fresh.withColumn("file_dt", F.to_date(F.regexp_extract(F.lit(name), r"_([0-9]{8})\.", 1),
-                                               "ddMMyyyy"))
+        (fresh.withColumn("file_dt", file_date(F.lit(name)))
          .write.mode("append").parquet(self.path("fact_passport_blacklist")))
 
+    def apply_terminal_file(self, raw: DataFrame, name: str, day: _dt.date) -> str:
+        """Apply one terminal snapshot file if it is newer than the last applied one.
+
+        Returns ``applied``, ``skipped`` (dated on or before the last applied
+        snapshot; recorded under ``skipped_snapshots``) or ``failed``.
+        """
+        marks = self.watermark_values()
+        versions = self.versions()
+        if marks.get("dim_terminals", INITIAL_WATERMARK) >= day:
+            self.spark.createDataFrame([(day, marks["dim_terminals"])],
+                                       "file_dt date, last_applied date").write.mode(
+                "overwrite").parquet(self.path("skipped_snapshots", f"file_name={name}"))
+            return "skipped"
+        good, failures = check_terminal_files(raw)
+        outcome = "applied"
+        if failures.limit(1).count() > 0:
+            failures.write.mode("overwrite").parquet(self.path("failed_files", f"file_name={name}"))
+            outcome = "failed"
+        elif good.limit(1).count() > 0:
+            self._merge("terminal", good, day, versions)
+            versions["dim_terminals"] = day
+        self._write_watermarks({"dim_terminals": day}, versions, day)
+        return outcome
+
     def _archive(self, files: dict, day: _dt.date) -> None:
         for feed, name in files.items():
             manifest = self.spark.createDataFrame(

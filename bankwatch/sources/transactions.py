@@ -40,10 +40,16 @@ def read_transaction_files(spark: SparkSession, paths: list[str] | str) -> DataF
 
     Every line is parsed with Spark's CSV parser into positional fields, and
     each field is picked by the position of its name in that file's own header
-    line, so files with different column orders read correctly together.
+    line, so files with different column orders read correctly together. An
+    empty field reads as null.
     """
     lines = (spark.read.text(paths)
              .select(F.col("value"), F.col("_metadata.file_name").alias("file_name")))
+    return parse_transaction_text(lines)
+
+
+def parse_transaction_text(lines: DataFrame) -> DataFrame:
+    """Raw transaction columns from ``value, file_name`` text lines, header lines included."""
     is_header = F.col("value").rlike(r"(^|;)transaction_id(;|$)")
     headers = (lines.where(is_header)
                .groupBy("file_name")
@@ -53,7 +59,7 @@ def read_transaction_files(spark: SparkSession, paths: list[str] | str) -> DataF
     body = lines.where(~is_header & (F.length("value") > 0))
     parsed = body.select(
         "file_name",
-        F.from_csv("value", positional, {"sep": ";", "nullValue": "\u0000"}).alias("row"),
+        F.from_csv("value", positional, {"sep": ";"}).alias("row"),
     )
     # One header row per file: a bounded table, joined by broadcast.
     joined = parsed.join(F.broadcast(headers), "file_name", "inner")
