@@ -25,6 +25,14 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def _probe(key: str):
+    """Join key that sends a null key to a value of its own that matches nothing.
+
+    Rows with a null key would otherwise all hash to one task of the join.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col("trans_id")))
+
+
 def _overlaps(a_from, a_to, b_from, b_to):
     return (a_from <= b_to) & (a_to >= b_from)
 
@@ -86,10 +94,10 @@ def enrich_point_in_time(fact: DataFrame, terminals: DataFrame, cards: DataFrame
     tx = fact.select("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result",
                      "terminal", day.alias("_day"))
     t = terminal_versions(terminals)
-    tx = tx.join(t, (F.col("terminal") == F.col("t_id"))
+    tx = tx.join(t, (_probe("terminal") == F.col("t_id"))
                  & F.col("_day").between(F.col("t_from"), F.col("t_to")), "left")
     pieces = ownership_pieces(cards, accounts, clients).withColumnRenamed("card_num", "p_card")
-    tx = tx.join(pieces, (F.col("card_num") == F.col("p_card"))
+    tx = tx.join(pieces, (_probe("card_num") == F.col("p_card"))
                  & F.col("_day").between(F.col("piece_from"), F.col("piece_to")), "left")
     return tx.select(*ENRICHED_COLUMNS, "oper_type", "terminal_type")
 

@@ -4,13 +4,13 @@ A card's sequence is its rows with equal non-null ``card_num`` ordered by
 ``trans_date`` then ``trans_id``. Each row gets the next row's time and city
 and the amount, time and result of the rows 1, 2 and 3 places earlier; where
 a neighbour is missing or its value is null, the row's own value stands in.
-Rows without a card have no neighbours and skip the window entirely, so a
-flood of card-less lines never lands in one task.
+Rows without a card have no neighbours; each forms a sequence of its own, so
+a flood of card-less lines never lands in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankwatch.operators.enrich import ENRICHED_COLUMNS
@@ -35,31 +35,35 @@ def card_day(col: str = "trans_date"):
     return F.to_date(col)
 
 
+def sequence_key() -> Column:
+    """Key of a row's card sequence; a row without a card forms a sequence of its own.
+
+    Card-less rows get their own ``trans_id`` as key, so they have no
+    neighbours and, however many there are, spread over all tasks instead of
+    meeting in the one task of a null key.
+    """
+    return F.struct(F.col("card_num").alias("card"),
+                    F.when(F.col("card_num").isNull(), F.col("trans_id")).alias("alone"))
+
+
 def fraud_feature_view(enriched: DataFrame) -> DataFrame:
     """Feature view over point-in-time enriched rows; one row per input row."""
-    with_card = enriched.where(F.col("card_num").isNotNull())
-    no_card = enriched.where(F.col("card_num").isNull())
     seq = sequence_neighbours(
-        with_card, key="card_num", order=SEQUENCE_ORDER, chunk=card_day(),
-        prev_cols=["amt", "trans_date", "oper_result", "terminal_city"], n_prev=3,
-        next_cols=["trans_date", "terminal_city"],
+        enriched.withColumn("_seq", sequence_key()), key="_seq", order=SEQUENCE_ORDER,
+        chunk=card_day(), prev_cols=["amt", "trans_date", "oper_result", "terminal_city"],
+        n_prev=3, next_cols=["trans_date", "terminal_city"],
     )
-    own = {"amt": "amt", "time": "trans_date", "oper_res": "oper_result"}
-    source = {"amt": "amt", "time": "trans_date", "oper_res": "oper_result"}
-
-    def features(df: DataFrame, has_neighbours: bool) -> DataFrame:
-        def nb(name: str, fallback: str):
-            return F.coalesce(F.col(name), F.col(fallback)) if has_neighbours else F.col(fallback)
-        cols = [F.col(c) for c in ENRICHED_COLUMNS]
-        cols.append(nb("next_trans_date", "trans_date").alias("next_trans_date"))
-        cols.append(nb("next_terminal_city", "terminal_city").alias("next_city"))
-        for kind in ("amt", "time", "oper_res"):
-            for k in (1, 2, 3):
-                cols.append(nb(f"prev_{source[kind]}_{k}", own[kind]).alias(f"lag_{kind}_{k}"))
-        cols.append(nb("prev_terminal_city_1", "terminal_city").alias("prev_city"))
-        cols.append(nb("prev_trans_date_1", "trans_date").alias("prev_trans_date"))
-        cols.append(F.col("oper_type"))
-        cols.append(F.col("terminal_type"))
-        return df.select(*cols)
-
-    return features(seq, True).unionByName(features(no_card, False))
+
+    def nb(name: str, fallback: str) -> Column:
+        return F.coalesce(F.col(name), F.col(fallback))
+
+    cols = [F.col(c) for c in ENRICHED_COLUMNS]
+    cols.append(nb("next_trans_date", "trans_date").alias("next_trans_date"))
+    cols.append(nb("next_terminal_city", "terminal_city").alias("next_city"))
+    for kind, source in (("amt", "amt"), ("time", "trans_date"), ("oper_res", "oper_result")):
+        for k in (1, 2, 3):
+            cols.append(nb(f"prev_{source}_{k}", source).alias(f"lag_{kind}_{k}"))
+    cols.append(nb("prev_terminal_city_1", "terminal_city").alias("prev_city"))
+    cols.append(nb("prev_trans_date_1", "trans_date").alias("prev_trans_date"))
+    cols.extend([F.col("oper_type"), F.col("terminal_type")])
+    return seq.select(*cols)

@@ -86,20 +86,19 @@ def with_blacklist_flag(features: DataFrame, blacklist: DataFrame,
     """Add ``blacklisted``: the passport is in the blacklist fact with an entry date
     that is null or on or before ``cutoff`` (the transaction's day when omitted).
 
-    Rows without a passport cannot match and skip the join, so the unknown-card
-    rows never pile up on the null key.
+    The blacklist holds one row per passport, so the left join never adds rows.
+    A row without a passport joins on a key of its own that matches nothing,
+    so unknown-card rows spread over all tasks instead of one null-key task.
     """
     bl = blacklist.select(F.col("passport_num").alias("bl_passport"),
                           F.col("entry_dt").alias("bl_entry"))
     limit = F.lit(cutoff) if cutoff is not None else F.to_date("trans_date")
-    has_passport = features.where(F.col("passport_num").isNotNull())
-    without = features.where(F.col("passport_num").isNull())
-    joined = has_passport.join(
-        bl, (F.col("passport_num") == F.col("bl_passport"))
+    probe = F.coalesce(F.col("passport_num"), F.concat(F.lit("\u0000"), F.col("trans_id")))
+    joined = features.join(
+        bl, (probe == F.col("bl_passport"))
         & (F.col("bl_entry").isNull() | (F.col("bl_entry") <= limit)), "left")
-    flagged = joined.withColumn("blacklisted", F.col("bl_passport").isNotNull()).drop(
+    return joined.withColumn("blacklisted", F.col("bl_passport").isNotNull()).drop(
         "bl_passport", "bl_entry")
-    return flagged.unionByName(without.withColumn("blacklisted", F.lit(False)))
 
 
 def label_rules(features: DataFrame, blacklist: DataFrame, *, cutoff: _dt.date | None = None,
