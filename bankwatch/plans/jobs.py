@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.operators import analytics, graph, runs
+from bankwatch.operators import analytics, graph, model, runs
 from bankwatch.operators.enrich import ENRICHED_COLUMNS, enrich_all_versions
 from bankwatch.operators.facts import FACT_TRANSACTION_COLUMNS
 from bankwatch.operators.features import FEATURE_COLUMNS
@@ -49,6 +49,7 @@ WATCH_DAY = _dt.date(2025, 3, 5)
 DIRECTORY_DAY = _dt.date(2025, 2, 27)
 PENDING_WATERMARK = _dt.date(2025, 2, 25)
 EXTRACT_DAY = _dt.date(2025, 3, 1)
+HOLDOUT_DAY = _dt.date(2025, 3, 3)
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -313,6 +314,17 @@ def restate_fraud_report_day(spark: SparkSession, tables_dir: str,
     return reports.report_for_day(_state(spark, tables_dir), day)
 
 
+def fraud_report_reference_compatible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original report's join and window semantics over the final warehouse."""
+    return reports.report_reference_compatible(_state(spark, tables_dir))
+
+
+def fraud_rule_mimic_model(spark: SparkSession, tables_dir: str,
+                           holdout_from: _dt.date = HOLDOUT_DAY) -> DataFrame:
+    """Rule-label classifier trained on earlier days; every transaction scored."""
+    return model.train_and_score(reports.labelled_all(_state(spark, tables_dir)), holdout_from)
+
+
 # ---------------------------------------------------------------- audits and analytics
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

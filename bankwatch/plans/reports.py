@@ -16,9 +16,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankwatch.operators.enrich import enrich_point_in_time
+from bankwatch.functions.scalars import minutes_between
+from bankwatch.operators.enrich import enrich_all_versions, enrich_point_in_time
 from bankwatch.operators.features import SEQUENCE_ORDER, fraud_feature_view
-from bankwatch.operators.rules import label_rules, report_rows
+from bankwatch.operators.rules import (
+    amount_probing,
+    expired_passport,
+    invalid_contract,
+    label_rules,
+    report_rows,
+)
+from bankwatch.operators.sequence import sequence_neighbours
 from bankwatch.plans.state import WarehouseState
 
 
@@ -82,3 +90,45 @@ def report_all_days(state: WarehouseState) -> DataFrame:
     """
     labelled = label_rules(features(state), state.blacklist, hop_same_day=True)
     return report_rows(labelled, F.to_date("trans_date"))
+
+
+def report_reference_compatible(state: WarehouseState) -> DataFrame:
+    """The original report's semantics over the final warehouse, one row per labelled row.
+
+    Every version of each dimension joins on the business key alone, so a key
+    with several versions repeats a transaction once per version combination;
+    card sequences are keyed by the *dimension's* card number, so all
+    transactions of unknown cards form one sequence; the blacklist counts
+    whatever it holds. Rows carry their own date as ``report_dt``. The
+    unknown-card sequence is still windowed by day chunks, so it never
+    lands in a single task.
+    """
+    rows = enrich_all_versions(state.transactions, *state.dims())
+    seq = sequence_neighbours(
+        rows.withColumn("_seq", F.struct(F.col("dim_card_num").alias("card"))),
+        key="_seq", order=["trans_date", "trans_id"], chunk=F.to_date("trans_date"),
+        prev_cols=["amt", "trans_date", "oper_result"], n_prev=3,
+        next_cols=["trans_date", "terminal_city"])
+
+    def nb(name: str, own: str):
+        return F.coalesce(F.col(name), F.col(own))
+
+    features_ = seq.select(
+        "*",
+        nb("next_trans_date", "trans_date").alias("next_trans_date_"),
+        nb("next_terminal_city", "terminal_city").alias("next_city"),
+        *[nb(f"prev_amt_{k}", "amt").alias(f"lag_amt_{k}") for k in (1, 2, 3)],
+        *[nb(f"prev_trans_date_{k}", "trans_date").alias(f"lag_time_{k}") for k in (1, 2, 3)],
+        *[nb(f"prev_oper_result_{k}", "oper_result").alias(f"lag_oper_res_{k}")
+          for k in (1, 2, 3)],
+    ).drop("next_trans_date").withColumnRenamed("next_trans_date_", "next_trans_date")
+    listed = state.blacklist.select(F.col("passport_num").alias("bl_passport")).distinct()
+    probe = F.coalesce(F.col("passport_num"), F.concat(F.lit("\u0000"), F.col("trans_id")))
+    flagged = features_.join(listed, probe == F.col("bl_passport"), "left")
+    hop = ((F.col("terminal_city") != F.col("next_city"))
+           & (minutes_between("trans_date", "next_trans_date") < 60))
+    event = (F.when(expired_passport() | F.col("bl_passport").isNotNull(), F.lit("1"))
+             .when(invalid_contract(), F.lit("2"))
+             .when(F.coalesce(hop, F.lit(False)), F.lit("3"))
+             .when(amount_probing(), F.lit("4")))
+    return report_rows(flagged.withColumn("event_type", event), F.to_date("trans_date"))
