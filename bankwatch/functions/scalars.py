@@ -16,11 +16,12 @@ OPEN_END = _dt.date(2999, 12, 31)
 LIVE = "0"
 DELETED = "1"
 
-# Landed feed files: name prefix and extension per feed, date written DDMMYYYY.
-FEED_FILE_PATTERNS = {
-    "transactions": r"^transactions_([0-9]{8})\.txt$",
-    "terminals": r"^terminals_([0-9]{8})\.xlsx$",
-    "passport_blacklist": r"^passport_blacklist_([0-9]{8})\.xlsx$",
+# Landed feed files: name prefix and extension per feed, with the date written
+# DDMMYYYY between them (transactions_DDMMYYYY.txt and so on).
+FEED_FILE_NAMES = {
+    "transactions": ("transactions_", ".txt"),
+    "terminals": ("terminals_", ".xlsx"),
+    "passport_blacklist": ("passport_blacklist_", ".xlsx"),
 }
 
 # Accepted text form of an amount: optional minus, digits, optionally one
@@ -30,8 +31,15 @@ AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?$"
 # Accepted text form of a transaction time.
 TRANS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Characters removed by trim_outer: ASCII and Unicode white space.
-_WHITESPACE_CLASS = r"[\s\p{Z}]"
+# Characters removed by trim_outer: ASCII white space (tab, line feed, vertical
+# tab, form feed, carriage return, space) and the Unicode space separators
+# (no-break space, ogham space, the en quad to hair space range, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space).
+WHITESPACE = "".join(chr(c) for c in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+])
 
 
 def _col(c: Column | str) -> Column:
@@ -39,21 +47,38 @@ def _col(c: Column | str) -> Column:
 
 
 def file_date(name: Column | str) -> Column:
-    """The DDMMYYYY business date in a feed file name, null when absent or impossible."""
-    digits = F.regexp_extract(_col(name), r"_([0-9]{8})\.[A-Za-z]+$", 1)
-    return F.when(digits != "", F.try_to_date(digits, "ddMMyyyy"))
+    """The DDMMYYYY business date in a feed file name, null when absent or impossible.
+
+    The date is the last ``_``-separated part of the name before its first
+    dot. Plain string functions keep this cheap enough to run on every row.
+    """
+    stem = F.substring_index(_col(name), ".", 1)
+    digits = F.substring_index(stem, "_", -1)
+    return F.when(F.length(digits) == 8, F.try_to_date(digits, "ddMMyyyy"))
 
 
 def feed_of_file(name: Column | str) -> Column:
-    """The feed a file name belongs to, or null when the name matches no feed exactly."""
+    """The feed a file name belongs to, or null when the name matches no feed exactly.
+
+    A name matches when it is the feed's prefix, eight date characters and the
+    feed's extension, with the exact case.
+    """
     name = _col(name)
     expr = None
-    for feed, pattern in FEED_FILE_PATTERNS.items():
-        hit = name.rlike(pattern)
+    for feed, (prefix, suffix) in FEED_FILE_NAMES.items():
+        hit = (name.startswith(prefix) & name.endswith(suffix)
+               & (F.length(name) == len(prefix) + 8 + len(suffix))
+               & F.substring(name, len(prefix) + 1, 8).rlike("^[0-9]{8}$"))
         expr = F.when(hit, F.lit(feed)) if expr is None else expr.when(hit, F.lit(feed))
     return expr
 
 
+def valid_amount(text: Column | str) -> Column:
+    """The amount as decimal(14,2) when its text has the accepted form and fits, else null."""
+    text = _col(text)
+    return F.when(text.rlike(AMOUNT_PATTERN), parse_amount(text))
+
+
 def amount_is_valid(text: Column | str) -> Column:
     """True when the amount text has the accepted form and fits decimal(14,2)."""
     text = _col(text)
@@ -73,8 +98,7 @@ def parse_trans_date(text: Column | str) -> Column:
 
 def trim_outer(text: Column | str) -> Column:
     """Remove white space at both ends, keeping inner spaces."""
-    return F.regexp_replace(
-        _col(text), rf"^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(text), F.lit(WHITESPACE))
 
 
 def full_name(last: Column | str, first: Column | str, patronymic: Column | str) -> Column:

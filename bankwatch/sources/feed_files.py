@@ -59,3 +59,4 @@ def next_pending_batch(files: DataFrame, watermarks: DataFrame) -> DataFrame:
         F.col("first.file_name").alias("file_name"),
         F.col("first.file_dt").alias("file_dt"),
     )
+

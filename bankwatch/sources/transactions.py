@@ -9,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.functions.scalars import (
-    amount_is_valid,
-    file_date,
-    parse_amount,
-    parse_trans_date,
-    trim_outer,
-)
+from bankwatch.functions.scalars import file_date, parse_trans_date, trim_outer, valid_amount
 
 # Raw columns of a transaction file, in the order the quarantine keeps them.
 RAW_COLUMNS = [
@@ -73,19 +67,29 @@ def parse_transaction_text(lines: DataFrame) -> DataFrame:
 
 
 def check_transaction_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines plus ``reason``: the first failed check, or null for an accepted line."""
-    card = trim_outer("card_num")
+    """Raw lines plus ``reason``: the first failed check, or null for an accepted line.
+
+    The parsed time, amount and trimmed card number are computed once, kept
+    as ``_trans_date``, ``_amt`` and ``_card`` for the accepted lines, with
+    the file's business date as ``_file_dt``.
+    """
+    typed = raw.select(
+        *RAW_COLUMNS, "file_name", file_date("file_name").alias("_file_dt"),
+        parse_trans_date("transaction_date").alias("_trans_date"),
+        valid_amount("amount").alias("_amt"),
+        trim_outer("card_num").alias("_card"),
+    )
     reason = (
         F.when(F.col("transaction_id").isNull(), "missing_id")
         .when(F.length("transaction_id") > WIDTHS["trans_id"], "long_id")
-        .when(parse_trans_date("transaction_date").isNull(), "bad_date")
-        .when(~F.coalesce(amount_is_valid("amount"), F.lit(False)), "bad_amount")
-        .when((F.length(card) > WIDTHS["card_num"])
+        .when(F.col("_trans_date").isNull(), "bad_date")
+        .when(F.col("_amt").isNull(), "bad_amount")
+        .when((F.length("_card") > WIDTHS["card_num"])
               | (F.length("terminal") > WIDTHS["terminal"])
               | (F.length("oper_type") > WIDTHS["oper_type"])
               | (F.length("oper_result") > WIDTHS["oper_result"]), "too_long")
     )
-    return raw.select(*RAW_COLUMNS, "file_name", reason.alias("reason"))
+    return typed.withColumn("reason", reason)
 
 
 def accepted_transaction_lines(checked: DataFrame) -> DataFrame:
@@ -94,13 +98,13 @@ def accepted_transaction_lines(checked: DataFrame) -> DataFrame:
     ok = checked.where(F.col("reason").isNull())
     return ok.select(
         F.col("transaction_id").alias("trans_id"),
-        parse_trans_date("transaction_date").alias("trans_date"),
-        parse_amount("amount").alias("amt"),
-        trim_outer("card_num").alias("card_num"),
+        F.col("_trans_date").alias("trans_date"),
+        F.col("_amt").alias("amt"),
+        F.col("_card").alias("card_num"),
         "oper_type",
         "oper_result",
         "terminal",
-        file_date("file_name").alias("update_dt"),
+        F.col("_file_dt").alias("update_dt"),
         "file_name",
     )
 
