@@ -271,3 +271,21 @@ def approx_top_terminals(fact: DataFrame, share: float = 0.01) -> DataFrame:
               .groupBy("terminal").agg(F.count(F.lit(1)).alias("txns")))
     return (counts.where(F.col("txns") > F.lit(share) * total.scalar())
             .select("terminal", F.col("txns").cast("double").alias("approx_txns")))
+
+
+def quarantine_reasons_by_file(quarantined: DataFrame) -> DataFrame:
+    """Rejected transaction lines per file and reason."""
+    return quarantined.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def card_account_moves(cards: DataFrame) -> DataFrame:
+    """Moves of a card to another account, from consecutive live versions of its history."""
+    live = cards.where(F.col("deleted_flg") == "0")
+    w = Window.partitionBy("card_num").orderBy("start_dt")
+    paired = live.select("card_num", "start_dt", "account_num",
+                         F.lag("account_num").over(w).alias("from_account"),
+                         F.lag("start_dt").over(w).alias("prev_start"))
+    moved = paired.where(F.col("prev_start").isNotNull()
+                         & ~F.col("from_account").eqNullSafe(F.col("account_num")))
+    return moved.select("card_num", F.col("start_dt").alias("moved_on"), "from_account",
+                        F.col("account_num").alias("to_account"))

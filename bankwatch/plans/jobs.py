@@ -334,6 +334,22 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.load_reconciliation(checked, build_state(feeds).transactions)
 
 
+def quarantine_reasons_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected transaction lines per file and reason, to see what each feed gets wrong."""
+    return analytics.quarantine_reasons_by_file(quarantine_transaction_lines(spark, tables_dir))
+
+
+def failed_terminal_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminal snapshot files rejected as a whole, with the first problem found."""
+    _, failures = terminal_src.check_terminal_files(_feeds(spark, tables_dir).terminal_feed)
+    return failures
+
+
+def card_account_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every move of a card to another account in the card history."""
+    return analytics.card_account_moves(history(_feeds(spark, tables_dir), "card"))
+
+
 def late_transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, accepted lines dated before the file's day."""
     return analytics.late_transaction_lines(ingest_transaction_lines(spark, tables_dir))
