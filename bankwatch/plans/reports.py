@@ -56,30 +56,43 @@ def _edge_rows(fact: DataFrame, n: int, latest: bool) -> DataFrame:
     return first.withColumn("_r", F.row_number().over(per_card)).where(F.col("_r") <= n).drop("_r")
 
 
-def day_window_input(fact: DataFrame, day: _dt.date) -> DataFrame:
-    """The day's fact rows plus the neighbours their card sequences need."""
+def last_rows_before(fact: DataFrame, day: _dt.date, n: int = 3) -> DataFrame:
+    """Per card, the ``n`` latest fact rows dated before ``day`` (a card tail)."""
+    d = F.col("trans_day") if "trans_day" in fact.columns else F.to_date("trans_date")
+    return _edge_rows(fact.where(F.col("card_num").isNotNull() & (d < F.lit(day))), n, latest=True)
+
+
+def day_window_input(fact: DataFrame, day: _dt.date, tail: DataFrame | None = None) -> DataFrame:
+    """The day's fact rows plus the neighbours their card sequences need.
+
+    ``tail`` holds, per card, the last three rows before ``day``; a stored
+    warehouse keeps it up to date so the report does not scan the history.
+    Without it the tail is computed from ``fact``.
+    """
     # A stored fact is partitioned by transaction day; filtering on that column
     # prunes the scan to the day's folders.
     d = F.col("trans_day") if "trans_day" in fact.columns else F.to_date("trans_date")
     on_day = fact.where(d == F.lit(day))
     cards = on_day.where(F.col("card_num").isNotNull()).select("card_num").distinct()
-    with_card = fact.where(F.col("card_num").isNotNull())
-    before = _edge_rows(with_card.where(d < F.lit(day)), 3, latest=True)
-    after = _edge_rows(with_card.where(d > F.lit(day)), 1, latest=False)
-    neighbours = before.unionByName(after).join(cards, "card_num", "left_semi")
+    before = last_rows_before(fact, day) if tail is None else tail
+    after = _edge_rows(fact.where(F.col("card_num").isNotNull() & (d > F.lit(day))), 1,
+                       latest=False)
+    cols = on_day.columns
+    neighbours = (before.select(*cols).unionByName(after.select(*cols))
+                  .join(cards, "card_num", "left_semi"))
     return on_day.unionByName(neighbours)
 
 
-def labelled_day(state: WarehouseState, day: _dt.date) -> DataFrame:
+def labelled_day(state: WarehouseState, day: _dt.date, tail: DataFrame | None = None) -> DataFrame:
     """Feature rows of ``day`` labelled as that day's report labels them."""
-    fv = features(state, day_window_input(state.transactions, day))
+    fv = features(state, day_window_input(state.transactions, day, tail))
     fv = fv.where(F.to_date("trans_date") == F.lit(day))
     return label_rules(fv, state.blacklist, cutoff=day, report_day=F.lit(day))
 
 
-def report_for_day(state: WarehouseState, day: _dt.date) -> DataFrame:
+def report_for_day(state: WarehouseState, day: _dt.date, tail: DataFrame | None = None) -> DataFrame:
     """One day's fraud report: that day's suspicious rows, one label each."""
-    return report_rows(labelled_day(state, day), F.lit(day))
+    return report_rows(labelled_day(state, day, tail), F.lit(day))
 
 
 def report_all_days(state: WarehouseState) -> DataFrame:

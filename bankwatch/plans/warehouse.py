@@ -46,7 +46,7 @@ from bankwatch.operators.scd2 import (
     merge_snapshot,
     prepare_snapshots,
 )
-from bankwatch.plans.reports import report_for_day
+from bankwatch.plans.reports import last_rows_before, report_for_day
 from bankwatch.plans.state import FeedTables, WarehouseState
 from bankwatch.functions.scalars import file_date
 from bankwatch.sources import snapshots as snapshot_src
@@ -344,12 +344,39 @@ class Warehouse:
                 future.result()
 
         if "transactions" in files:
-            report = report_for_day(self.state(versions), day)
+            tail = self._update_card_tail(day, versions)
+            report = report_for_day(self.state(versions), day, tail)
             self.accumulate_report(report, day)
         self._archive(files, day)
         self._write_watermarks(updates, versions, day)
         return DayResult(day, files, failed, skipped)
 
+    def _update_card_tail(self, day: _dt.date, versions: dict[str, _dt.date]) -> DataFrame:
+        """Write and return, per card, the last three loaded rows dated before ``day``.
+
+        The previous tail (named by the transactions row's ``version_dt``) is
+        merged with the rows dated between its day and ``day`` and with the
+        late rows loaded since, so the history is not rescanned: the stored
+        fact is partitioned by transaction day, and Parquet statistics on
+        ``update_dt`` skip the older files of earlier days.
+        """
+        fact = self.transactions()
+        prev = versions.get("fact_transactions")
+        if prev is None or prev == INITIAL_WATERMARK or prev >= day:
+            candidates = fact.where(F.col("trans_day") < F.lit(day))
+        else:
+            old = self._read(FACT_DDL, "card_tail", f"as_of={prev.isoformat()}")
+            recent = fact.where((F.col("trans_day") >= F.lit(prev)) & (F.col("trans_day") < F.lit(day)))
+            late = fact.where((F.col("trans_day") < F.lit(prev)) & (F.col("update_dt") > F.lit(prev)))
+            candidates = old.unionByName(recent).unionByName(late).dropDuplicates(["trans_id"])
+        tail = last_rows_before(candidates.where(F.col("card_num").isNotNull()), day)
+        path = self.path("card_tail", f"as_of={day.isoformat()}")
+        tail.select(*[c.split(" ")[0] for c in FACT_DDL.split(", ")]).write.mode(
+            "overwrite").parquet(path)
+        versions["fact_transactions"] = day
+        return self._read(FACT_DDL, "card_tail", f"as_of={day.isoformat()}").select(
+            *FACT_TRANSACTION_COLUMNS, "file_name", "trans_day")
+
     def _merge(self, entity: str, snapshot: DataFrame, day: _dt.date,
                versions: dict[str, _dt.date]) -> None:
         spec: DimensionSpec = SPECS[entity]
