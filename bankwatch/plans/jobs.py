@@ -482,14 +482,20 @@ def daily_warehouse_load(spark: SparkSession, tables_dir: str,
 
 def accumulate_fraud_mart(spark: SparkSession, tables_dir: str,
                           repeat_day: _dt.date = REPORT_DAY) -> DataFrame:
-    """Mart built by adding each day's report in order, then one day's report again."""
+    """Mart built by adding each day's report in order, then one day's report again.
+
+    Each day's report is computed from the warehouse as it stood after that
+    day's load (the stored history versions and the facts of files up to the
+    day), and written into a fresh mart one partition at a time.
+    """
     feeds = _feeds(spark, tables_dir)
     files = feed_files.feed_file_dates(feeds.feed_inbox).where(F.col("feed") == "transactions")
     # One row per landed transaction file: a bounded list of business days.
     days = sorted({r["file_dt"] for r in files.select("file_dt").collect()})
+    wh = replayed_warehouse(spark, tables_dir)
     mart_dir = fresh_work_dir(spark, "mart")
     for day in days + [repeat_day]:
-        accumulate_mart(mart_dir, reports.report_for_day(build_state(feeds, day), day), day)
+        accumulate_mart(mart_dir, reports.report_for_day(wh.state_as_of(day), day), day)
     return read_mart(spark, mart_dir)
 
 

@@ -201,6 +201,23 @@ class Warehouse:
                              F.col("m.max_update_dt").alias("max_update_dt"),
                              F.col("m.version_dt").alias("version_dt"))
 
+    def state_as_of(self, day: _dt.date) -> WarehouseState:
+        """What the warehouse held once the run for ``day`` had finished.
+
+        Histories are the versions named by that run's watermark rows; facts
+        keep the rows of files dated up to ``day``.
+        """
+        marks = self._read(WATERMARK_DDL, "meta", "watermarks").where(F.col("as_of") <= F.lit(day))
+        latest = marks.groupBy("table_name").agg(
+            F.max(F.struct("as_of", "version_dt")).alias("m"))
+        # One row per watermark table.
+        versions = {r["table_name"]: r["m"]["version_dt"] for r in latest.collect()}
+        state = self.state(versions)
+        state.transactions = state.transactions.where(F.col("update_dt") <= F.lit(day))
+        state.blacklist = (self.blacklist().where(F.col("file_dt") <= F.lit(day))
+                           .select("passport_num", "entry_dt"))
+        return state
+
     def watermark_values(self) -> dict[str, _dt.date]:
         # Six rows: one per watermark table.
         return {r["table_name"]: r["max_update_dt"] for r in self._marks()}
