@@ -49,6 +49,7 @@ def next_pending_batch(files: DataFrame, watermarks: DataFrame) -> DataFrame:
     ``max_update_dt``. Dates are compared as dates, never as name text. A feed
     with nothing pending gives no row.
     """
+    # One watermark row per feed: a bounded table, joined by broadcast.
     marks = watermarks.select("feed", "max_update_dt")
     pending = (files.join(F.broadcast(marks), "feed", "inner")
                .where(F.col("file_dt") > F.col("max_update_dt")))
