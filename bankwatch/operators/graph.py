@@ -5,10 +5,11 @@ or when one account's versions name both. Links are written as a star per
 shared value (every client to the group's smallest client), so a value shared
 by a million clients yields a million edges, never all the pairs.
 
-Components come from iterated min-label propagation with pointer jumping:
-each round a node takes the smallest label among itself and its neighbours,
-then the label of its label. Every round is checkpointed to the cluster's
-checkpoint folder, which cuts the lineage and survives lost executors.
+Components come from two alternating steps that only rewrite edges: every
+node links its larger neighbours, then its smaller ones, to the smallest node
+it knows. Long chains fold up in a logarithmic number of rounds. Every round is
+checkpointed to the cluster's checkpoint folder, which cuts the lineage and
+survives lost executors.
 """
 
 from __future__ import annotations
@@ -29,30 +30,50 @@ def star_links(pairs: DataFrame, node: str, value: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("hub").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, label`` with ``label`` the smallest node of its component."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        seen = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")),
-                         "dst", "inner")
-        lowest = seen.groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        step = (labels.join(lowest, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, label`` with ``label`` the smallest node of its component.
+
+    Edges that touch no listed node still count as links. The rounds go on
+    until the edges no longer change, however long the chains are.
+    """
+    shared_dir(nodes.sparkSession)
+    links = _canonical(edges.select("src", "dst")).checkpoint()
+    state = _fingerprint(links)
+    while state[0]:
+        links = _canonical(_to_smallest(_to_smallest(links, larger=True), larger=False)).checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    # What is left is one star per component, with its smallest node at the centre.
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller node, without loops."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+            .distinct())
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and an order-free sum of hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link a node's larger (or its smaller) neighbours to the smallest among them and itself."""
+    if larger:
+        seen = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    else:
+        seen = edges
+    low = seen.groupBy("src").agg(F.min("dst").alias("_low")).select("src", F.least("src", "_low").alias("_low"))
+    joined = seen.join(low, "src")
+    if larger:
+        return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+    own = low.select("src", F.col("_low").alias("dst"))
+    return _canonical(joined.select(F.col("dst").alias("src"), F.col("_low").alias("dst")).unionByName(own))
 
 
 def linked_client_groups(clients: DataFrame, accounts: DataFrame) -> DataFrame:
