@@ -136,9 +136,10 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     wanted = marked.select(id_column, "previous", F.floor(F.col("previous_chars") / 2).cast("int").alias("_half"))
     sent = known.join(wanted, id_column).select(
         F.col("previous").alias(id_column), F.substring("_text", F.lit(1), F.col("_half")).alias("_start"))
+    # The whole texts are shuffled once: both joins read the same exchange.
     length = F.length("_text")
-    kept = known.select(id_column, F.substring("_text", F.lit(1), length - F.floor(length / 2).cast("int")).alias("_kept"))
-    edited = kept.join(sent, id_column).select(id_column, F.concat("_kept", "_start").alias("edited_text"))
+    own = F.substring("_text", F.lit(1), length - F.floor(length / 2).cast("int"))
+    edited = known.join(sent, id_column).select(id_column, F.concat(own, "_start").alias("edited_text"))
     coded = with_codes(edited, F.col("edited_text"), "edited_codes")
     return coded.join(marked, id_column).select(
         id_column, "n_chars", "edited_text", "fingerprint", packed(F.col("edited_codes")).alias("edited_fingerprint"),
