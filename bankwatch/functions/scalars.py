@@ -26,10 +26,10 @@ FEED_FILE_NAMES = {
 
 # Accepted text form of an amount: optional minus, digits, optionally one
 # decimal comma or dot followed by one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?\z"
 
 # Accepted text form of a transaction time.
-TRANS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TRANS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Characters removed by trim_outer: ASCII white space (tab, line feed, vertical
 # tab, form feed, carriage return, space) and the Unicode space separators

@@ -44,7 +44,8 @@ def sequence_neighbours(df: DataFrame, key: str, order: list[str], chunk: Column
     is_edge = (F.col("_rn") <= n_edge) | (F.col("_rn") > F.col("_cnt") - n_edge)
     inner = windowed.where(~is_edge)
 
-    across = Window.partitionBy(key).orderBy("_chunk", *order)
+    # By row number, so that ties keep the order they got inside the chunk.
+    across = Window.partitionBy(key).orderBy("_chunk", "_rn")
     edges = windowed.where(is_edge)
     fixed_cols = []
     for c, k, name in prev_names:

@@ -310,7 +310,10 @@ def fraud_report_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restate_fraud_report_day(spark: SparkSession, tables_dir: str,
                              day: _dt.date = RESTATE_DAY) -> DataFrame:
-    """A past day's report re-run over the final warehouse (late lines included)."""
+    """A past day's report re-run over the final warehouse (late lines included).
+
+    ``Warehouse.restate_day`` also replaces the day in a stored mart.
+    """
     return reports.report_for_day(_state(spark, tables_dir), day)
 
 

@@ -49,6 +49,7 @@ from bankwatch.operators.scd2 import (
 from bankwatch.plans.reports import last_rows_before, report_for_day
 from bankwatch.plans.state import FeedTables, WarehouseState
 from bankwatch.functions.scalars import file_date
+from bankwatch.sources.transactions import UnusableFiles
 from bankwatch.sources import snapshots as snapshot_src
 from bankwatch.sources.blacklist import ingest_blacklist_files
 from bankwatch.sources.feed_files import feed_file_dates, next_pending_batch
@@ -92,9 +93,10 @@ BLACKLIST_DDL = "passport_num string, entry_dt date, file_dt date"
 MART_DDL = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
             "event_type string, report_dt date")
 # Watermark rows also name the history version a dimension currently reads
-# (``version_dt``), which stays put when a day's file fails or is empty.
+# (``version_dt``), which stays put when a day's file fails or is empty, and
+# the number of the run that wrote them: late files are loaded out of date order.
 WATERMARK_DDL = ("schema_name string, table_name string, max_update_dt date, version_dt date, "
-                 "as_of date")
+                 "run_no bigint, as_of date")
 
 
 class Landing(Protocol):
@@ -186,20 +188,24 @@ class Warehouse:
 
     def bootstrap(self) -> None:
         """Create the initial watermarks; safe to repeat."""
-        rows = [(SCHEMA_NAME, t, INITIAL_WATERMARK, INITIAL_WATERMARK, INITIAL_WATERMARK)
+        rows = [(SCHEMA_NAME, t, INITIAL_WATERMARK, INITIAL_WATERMARK, 0, INITIAL_WATERMARK)
                 for t in WATERMARK_TABLES]
         initial = self.spark.createDataFrame(rows, WATERMARK_DDL).drop("as_of")
         initial.coalesce(1).write.mode("ignore").parquet(
             self.path("meta", "watermarks", f"as_of={INITIAL_WATERMARK.isoformat()}"))
 
     def watermarks(self) -> DataFrame:
-        """The latest watermark row per table."""
-        marks = self._read(WATERMARK_DDL, "meta", "watermarks")
-        latest = marks.groupBy("schema_name", "table_name").agg(
-            F.max(F.struct("as_of", "max_update_dt", "version_dt")).alias("m"))
-        return latest.select("schema_name", "table_name",
-                             F.col("m.max_update_dt").alias("max_update_dt"),
-                             F.col("m.version_dt").alias("version_dt"))
+        """Per table the greatest date loaded and the newest version, whichever run wrote them."""
+        return self._read(WATERMARK_DDL, "meta", "watermarks").groupBy("schema_name", "table_name").agg(
+            F.max("max_update_dt").alias("max_update_dt"), F.max("version_dt").alias("version_dt"))
+
+    def versions_for(self, day: _dt.date) -> dict[str, _dt.date]:
+        """The versions a run for ``day`` builds on: the newest histories up to it, and the
+        card tail of the latest run, which knows of late files."""
+        marks = self._read(WATERMARK_DDL, "meta", "watermarks").where(F.col("as_of") <= F.lit(day))
+        found = marks.groupBy("table_name").agg(
+            F.max("version_dt").alias("newest"), F.max_by("version_dt", "run_no").alias("latest")).collect()
+        return {r["table_name"]: r["latest" if r["table_name"] == "fact_transactions" else "newest"] for r in found}
 
     def state_as_of(self, day: _dt.date) -> WarehouseState:
         """What the warehouse held once the run for ``day`` had finished.
@@ -232,7 +238,10 @@ class Warehouse:
         """The current history of a dimension: the version its watermark row names."""
         versions = versions if versions is not None else self.versions()
         as_of = versions.get(DIM_TABLES[entity]) or INITIAL_WATERMARK
-        return self._read(HISTORY_DDL[entity], f"dim_{entity}", f"as_of={as_of.isoformat()}")
+        if as_of == INITIAL_WATERMARK:
+            return self.spark.createDataFrame([], HISTORY_DDL[entity])
+        # A version that a watermark names must exist: read as empty, it would lose every key's past.
+        return self.spark.read.schema(HISTORY_DDL[entity]).parquet(self.path(f"dim_{entity}", f"as_of={as_of.isoformat()}"))
 
     def transactions(self) -> DataFrame:
         return self._read(FACT_DDL, "fact_transactions")
@@ -272,13 +281,14 @@ class Warehouse:
     def _write_watermarks(self, updates: dict[str, _dt.date],
                           versions: dict[str, _dt.date], day: _dt.date) -> None:
         current = self.watermark_values()
+        run = self._read(WATERMARK_DDL, "meta", "watermarks").agg(F.max("run_no")).first()[0] + 1
         rows = []
         for table in WATERMARK_TABLES:
             old = current.get(table, INITIAL_WATERMARK)
             new = updates.get(table)
-            rows.append((SCHEMA_NAME, table, max(old, new) if new else old, versions.get(table)))
+            rows.append((SCHEMA_NAME, table, max(old, new) if new else old, versions.get(table), run))
         df = self.spark.createDataFrame(rows, "schema_name string, table_name string, "
-                                              "max_update_dt date, version_dt date")
+                                              "max_update_dt date, version_dt date, run_no bigint")
         df.coalesce(1).write.mode("overwrite").parquet(
             self.path("meta", "watermarks", f"as_of={day.isoformat()}"))
 
@@ -308,7 +318,7 @@ class Warehouse:
             day = min(p["file_dt"] for p in pending)
         files = {p["feed"]: p["file_name"] for p in pending if p["file_dt"] == day}
         marks = self.watermark_values()
-        versions = self.versions()
+        versions = self.versions_for(day)
         updates: dict[str, _dt.date] = {}
         failed: list = []
         skipped: list = []
@@ -339,7 +349,11 @@ class Warehouse:
             updates["dim_terminals"] = day
 
         def load_transactions(name: str) -> None:
-            self._load_transactions(landing, name)
+            try:
+                self._load_transactions(landing, name)
+            except UnusableFiles as err:
+                self.record_failed(err)
+                failed.append(name)
             updates["fact_transactions"] = day
 
         def load_blacklist(name: str) -> None:
@@ -364,7 +378,7 @@ class Warehouse:
             tail = self._update_card_tail(day, versions)
             report = report_for_day(self.state(versions), day, tail)
             self.accumulate_report(report, day)
-        self._archive(files, day)
+        self.archive(files, day)
         self._write_watermarks(updates, versions, day)
         return DayResult(day, files, failed, skipped)
 
@@ -406,26 +420,37 @@ class Warehouse:
 
     def load_transaction_lines(self, raw: DataFrame, name: str) -> int:
         """Validate one transaction file's raw lines, quarantine the rejects, append
-        unseen ids to the fact and record the file's counts. Returns rows inserted."""
-        checked = check_transaction_lines(raw)
+        unseen ids to the fact and record the file's counts. Returns the file's rows in the fact."""
+        checked = check_transaction_lines(raw).persist()
         accepted = accepted_transaction_lines(checked)
         (quarantined_transaction_lines(checked).drop("file_name")
          .write.mode("overwrite").parquet(self.path("quarantine", f"file_name={name}")))
         fresh = append_transactions(self.transactions(), accepted)
-        fresh = fresh.withColumn("trans_day", F.to_date("trans_date")).cache()
-        counts = checked.agg(
+        (fresh.withColumn("trans_day", F.to_date("trans_date"))
+         .write.mode("append").partitionBy("trans_day").parquet(self.path("fact_transactions")))
+        # Counted in the stored fact, so a repeated run records the same.
+        inserted = self.transactions().where(F.col("file_name") == name).count()
+        audit = checked.agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"))
-        (fresh.write.mode("append").partitionBy("trans_day")
-         .parquet(self.path("fact_transactions")))
-        inserted = fresh.count()
-        fresh.unpersist()
-        audit = counts.select("*", F.lit(inserted).cast("bigint").alias("inserted"))
-        audit = audit.withColumn("skipped", F.col("accepted") - F.col("inserted"))
-        audit.write.mode("overwrite").parquet(self.path("load_audit", f"file_name={name}"))
+        (audit.withColumn("inserted", F.lit(inserted).cast("bigint"))
+         .withColumn("skipped", F.col("accepted") - F.col("inserted"))
+         .write.mode("overwrite").parquet(self.path("load_audit", f"file_name={name}")))
+        checked.unpersist()
         return inserted
 
+    def record_failed(self, err: UnusableFiles) -> None:
+        """Keep what is wrong with transaction files that cannot be read."""
+        for name, problem in err.problems.items():
+            self.spark.createDataFrame([(problem,)], "problem string").write.mode("overwrite").parquet(
+                self.path("failed_files", f"file_name={name}"))
+
+    def restate_day(self, day: _dt.date) -> DataFrame:
+        """Report a past day again with all that is loaded now, and replace its mart partition."""
+        self.accumulate_report(report_for_day(self.state(), day), day)
+        return self.mart().where(F.col("report_dt") == F.lit(day))
+
     def _load_blacklist(self, landing: Landing, name: str) -> None:
         self.load_blacklist_rows(landing.blacklist_rows(name), name)
 
@@ -460,7 +485,7 @@ class Warehouse:
         self._write_watermarks({"dim_terminals": day}, versions, day)
         return outcome
 
-    def _archive(self, files: dict, day: _dt.date) -> None:
+    def archive(self, files: dict, day: _dt.date) -> None:
         for feed, name in files.items():
             manifest = self.spark.createDataFrame(
                 [(feed, day)], "feed string, load_dt date")
@@ -487,7 +512,7 @@ def accumulate_mart(mart_dir: str, report: DataFrame, day: _dt.date) -> None:
     the day empty instead of keeping an older run's rows.
     """
     (report.where(F.col("report_dt") == F.lit(day)).drop("report_dt")
-     .coalesce(1)
+     .hint("rebalance")
      .write.mode("overwrite")
      .parquet(f"{mart_dir.rstrip('/')}/report_dt={day.isoformat()}"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.functions.scalars import file_date, parse_trans_date, trim_outer, valid_amount
+from bankwatch.functions.scalars import WHITESPACE, file_date, parse_trans_date, trim_outer, valid_amount
 
 # Raw columns of a transaction file, in the order the quarantine keeps them.
 RAW_COLUMNS = [
@@ -17,6 +17,9 @@ RAW_COLUMNS = [
     "oper_type", "oper_result", "terminal",
 ]
 
+# A line is a header if one of its fields names the id column.
+HEADER_PATTERN = r'(?i)(^|;)[\s"\x{FEFF}]*transaction_id[\s"]*(;|$)'
+
 # Widths of the typed fact columns.
 WIDTHS = {"trans_id": 20, "card_num": 25, "oper_type": 20, "oper_result": 20, "terminal": 20}
 
@@ -42,28 +45,40 @@ def read_transaction_files(spark: SparkSession, paths: list[str] | str) -> DataF
     return parse_transaction_text(lines)
 
 
+class UnusableFiles(ValueError):
+    """Files whose lines cannot be bound by name; ``problems`` says why, by file name."""
+
+    def __init__(self, problems: dict[str, str]):
+        super().__init__("; ".join(f"{name}: {why}" for name, why in sorted(problems.items())))
+        self.problems = problems
+
+
 def parse_transaction_text(lines: DataFrame) -> DataFrame:
-    """Raw transaction columns from ``value, file_name`` text lines, header lines included."""
-    is_header = F.col("value").rlike(r"(^|;)transaction_id(;|$)")
-    headers = (lines.where(is_header)
-               .groupBy("file_name")
-               .agg(F.first("value").alias("header")))
-    width = len(RAW_COLUMNS)
+    """Raw transaction columns from ``value, file_name`` text lines, header lines included.
+
+    Header names may be quoted, padded or in any case, and a file may hold
+    further columns. Raises ``UnusableFiles`` if a file lacks a header or a
+    column, so that none is dropped unseen.
+    """
+    is_header = F.col("value").rlike(HEADER_PATTERN)
+    names = F.transform(F.split("header", ";"), lambda n: F.lower(F.btrim(n, F.lit(WHITESPACE + '"\ufeff'))))
+    headers = (lines.groupBy("file_name").agg(F.min(F.when(is_header, F.col("value"))).alias("header"))
+               .select("file_name", names.alias("names")))
+    # One row per file.
+    found = {r["file_name"]: r["names"] for r in headers.collect()}
+    problems = {name: "no header" if columns is None else f"no column {', '.join(missing)}"
+                for name, columns in found.items()
+                if (missing := [c for c in RAW_COLUMNS if c not in (columns or [])])}
+    if problems:
+        raise UnusableFiles(problems)
+    width = max((len(columns) for columns in found.values()), default=1)
     positional = ", ".join(f"f{i} string" for i in range(width))
-    body = lines.where(~is_header & (F.length("value") > 0))
-    parsed = body.select(
-        "file_name",
-        F.from_csv("value", positional, {"sep": ";"}).alias("row"),
-    )
-    # One header row per file: a bounded table, joined by broadcast.
-    joined = parsed.join(F.broadcast(headers), "file_name", "inner")
+    parsed = lines.where(~is_header & (F.length("value") > 0)).select(
+        "file_name", F.from_csv("value", positional, {"sep": ";"}).alias("row"))
     fields = F.array(*[F.col(f"row.f{i}") for i in range(width)])
-    names = F.split(F.col("header"), ";")
-    return joined.select(
-        *[F.element_at(fields, F.array_position(names, c).cast("int")).alias(c)
-          for c in RAW_COLUMNS],
-        "file_name",
-    )
+    return parsed.join(headers, "file_name").select(
+        *[F.element_at(fields, F.array_position("names", c).cast("int")).alias(c) for c in RAW_COLUMNS],
+        "file_name")
 
 
 def check_transaction_lines(raw: DataFrame) -> DataFrame:
