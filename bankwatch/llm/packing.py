@@ -24,7 +24,7 @@ from bankwatch.llm.common import whole_text
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Documents packed together by one task; more of them leave fewer sequences half empty.
-DOCUMENTS_PER_TASK = 250_000
+DOCUMENTS_PER_TASK = 20_000
 
 
 def byte_tokenizer(path: str):
