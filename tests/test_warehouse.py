@@ -62,8 +62,7 @@ def test_audit_equals_reconciliation_also_when_repeated(spark, small_tables, lat
         audit = spark.read.parquet(wh.path("load_audit")).collect()
         assert len(audit) == 2
         for r in audit:
-            want = expected[r["file_name"]].asDict()
-            assert [r[c] for c in columns] == [want.get(c, want.get(f"{c}_lines", r[c])) for c in columns]
+            assert [r[c] for c in columns] == [expected[r["file_name"]][c] for c in columns]
             assert r["inserted"] > 0
         # As if the run had stopped after it wrote the fact.
         wh.load_transaction_lines(feeds.txn_feed.where(F.col("file_name") == LATE[0]), LATE[0])
