@@ -10,6 +10,8 @@ a flood of card-less lines never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +48,16 @@ def sequence_key() -> Column:
                     F.when(F.col("card_num").isNull(), F.col("trans_id")).alias("alone"))
 
 
-def fraud_feature_view(enriched: DataFrame) -> DataFrame:
-    """Feature view over point-in-time enriched rows; one row per input row."""
+def fraud_feature_view(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Feature view over point-in-time enriched rows; one row per input row.
+
+    Columns named in ``carry`` are kept, with the neighbours' values as
+    ``next_<c>`` and ``prev_<c>_1`` to ``prev_<c>_3`` (null without a neighbour).
+    """
     seq = sequence_neighbours(
         enriched.withColumn("_seq", sequence_key()), key="_seq", order=SEQUENCE_ORDER,
-        chunk=card_day(), prev_cols=["amt", "trans_date", "oper_result", "terminal_city"],
-        n_prev=3, next_cols=["trans_date", "terminal_city"],
+        chunk=card_day(), prev_cols=["amt", "trans_date", "oper_result", "terminal_city", *carry],
+        n_prev=3, next_cols=["trans_date", "terminal_city", *carry],
     )
 
     def nb(name: str, fallback: str) -> Column:
@@ -66,4 +72,6 @@ def fraud_feature_view(enriched: DataFrame) -> DataFrame:
     cols.append(nb("prev_terminal_city_1", "terminal_city").alias("prev_city"))
     cols.append(nb("prev_trans_date_1", "trans_date").alias("prev_trans_date"))
     cols.extend([F.col("oper_type"), F.col("terminal_type")])
+    for c in carry:
+        cols.extend([F.col(c), F.col(f"next_{c}"), *[F.col(f"prev_{c}_{k}") for k in (1, 2, 3)]])
     return seq.select(*cols)

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.operators import analytics, graph, model, runs
+from bankwatch.operators import analytics, graph, investigation, model, runs, velocity
 from bankwatch.operators.enrich import ENRICHED_COLUMNS, enrich_all_versions
 from bankwatch.operators.facts import FACT_TRANSACTION_COLUMNS
 from bankwatch.operators.features import FEATURE_COLUMNS
@@ -50,6 +50,7 @@ DIRECTORY_DAY = _dt.date(2025, 2, 27)
 PENDING_WATERMARK = _dt.date(2025, 2, 25)
 EXTRACT_DAY = _dt.date(2025, 3, 1)
 HOLDOUT_DAY = _dt.date(2025, 3, 3)
+AUDIT_DAYS = (_dt.date(2025, 2, 24), _dt.date(2025, 3, 5))
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -438,6 +439,21 @@ def probing_decline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.probing_decline_runs(_state(spark, tables_dir).transactions)
 
 
+def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction's card activity in the hour, day and week up to it."""
+    return velocity.card_velocity_features(_state(spark, tables_dir).transactions)
+
+
+def fraud_alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions behind each city-hop and amount-probing alert."""
+    return investigation.fraud_alert_evidence(reports.enriched(_state(spark, tables_dir)))
+
+
+def common_compromise_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals that many cards used before they were attacked by amount probing."""
+    state = _state(spark, tables_dir)
+    return investigation.common_compromise_terminals(state.transactions, reports.features(state))
+
 
 # ---------------------------------------------------------------- the stored warehouse
 
@@ -521,3 +537,19 @@ def repeat_fraud_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.min("event_dt").alias("first_event_dt"),
                  F.max("event_dt").alias("last_event_dt"))
             .where(F.col("days") >= 2))
+
+
+def activity_after_first_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What went through after each passport's first alert, which a block would have stopped."""
+    return investigation.activity_after_first_alert(warehouse_replay_all_days(spark, tables_dir),
+                                                    enrich_transactions_point_in_time(spark, tables_dir))
+
+
+def report_restatement_audit(spark: SparkSession, tables_dir: str, first: _dt.date = AUDIT_DAYS[0],
+                             last: _dt.date = AUDIT_DAYS[1]) -> DataFrame:
+    """Per report day, alerts that a restatement with all later files would add or withdraw.
+
+    Every row is labelled against its own day, so one pass restates all days.
+    """
+    restated = reports.report_rows(_labelled(spark, tables_dir), F.to_date("trans_date"))
+    return investigation.report_restatement_audit(warehouse_replay_all_days(spark, tables_dir), restated, first, last)

@@ -398,7 +398,10 @@ class Warehouse:
         else:
             old = self._read(FACT_DDL, "card_tail", f"as_of={prev.isoformat()}")
             recent = fact.where((F.col("trans_day") >= F.lit(prev)) & (F.col("trans_day") < F.lit(day)))
-            late = fact.where((F.col("trans_day") < F.lit(prev)) & (F.col("update_dt") > F.lit(prev)))
+            # One name per file that was loaded after its successors.
+            backfilled = [r["file_name"] for r in self._read("file_dt date, file_name string", "backfilled").collect()]
+            late = fact.where((F.col("trans_day") < F.lit(prev))
+                              & ((F.col("update_dt") > F.lit(prev)) | F.col("file_name").isin(backfilled)))
             candidates = old.unionByName(recent).unionByName(late).dropDuplicates(["trans_id"])
         tail = last_rows_before(candidates.where(F.col("card_num").isNotNull()), day)
         path = self.path("card_tail", f"as_of={day.isoformat()}")
@@ -451,6 +454,24 @@ class Warehouse:
         self.accumulate_report(report_for_day(self.state(), day), day)
         return self.mart().where(F.col("report_dt") == F.lit(day))
 
+    def backfill_transactions(self, landing: Landing, name: str, day: _dt.date) -> DataFrame:
+        """Load the transaction file of ``day`` that landed after its successors, and report the day again.
+
+        Watermarks and the other days' reports stay as they are. A file that
+        cannot be read is recorded and changes nothing. Safe to repeat.
+        """
+        try:
+            # Noted first: the next card tail must look for the file's rows, however far this gets.
+            self.spark.createDataFrame([(day,)], "file_dt date").write.mode("overwrite").parquet(
+                self.path("backfilled", f"file_name={name}"))
+            self._load_transactions(landing, name)
+        except UnusableFiles as err:
+            self.record_failed(err)
+        else:
+            self.restate_day(day)
+        self.archive({"transactions": name}, day)
+        return self.mart().where(F.col("report_dt") == F.lit(day))
+
     def _load_blacklist(self, landing: Landing, name: str) -> None:
         self.load_blacklist_rows(landing.blacklist_rows(name), name)
 

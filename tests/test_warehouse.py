@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.operators.graph import connected_components
 from bankwatch.plans.jobs import load_reconciliation
+from bankwatch.plans.reports import last_rows_before
 from bankwatch.plans.state import FeedTables
 from bankwatch.plans.warehouse import TableLanding, TableSource, Warehouse
 from bankwatch.session import fresh_work_dir
@@ -115,3 +116,24 @@ def test_long_chains_are_one_group(spark):
     nodes = spark.createDataFrame([(i,) for i in [*range(300), 900]], "node long")
     labels = {r["node"]: r["label"] for r in connected_components(nodes, edges).collect()}
     assert labels == dict.fromkeys(range(300), 0) | {900: 900}
+
+
+def test_a_backfilled_file_changes_only_its_day(spark, small_tables):
+    feeds, missed = FeedTables.from_parquet(spark, small_tables), dt.date(2025, 2, 24)
+    wh, landing, source = Warehouse(spark, fresh_work_dir(spark, "test")), Without(feeds), TableSource(feeds)
+    name = "transactions_24022025.txt"
+    landing.missing = (name,)
+    wh.run_until(landing, source, last_day=DAY)
+    stored = wh.transactions().count()
+    marks, other = wh.watermark_values(), sorted(map(str, wh.mart().collect()))
+    counts = {wh.backfill_transactions(landing, name, missed).count() for _ in range(2)}
+    assert len(counts) == 1 and counts != {0}
+    assert wh.watermark_values() == marks
+    assert sorted(map(str, wh.mart().where(F.col("report_dt") != missed).collect())) == other
+    ids = wh.transactions().select("trans_id")
+    assert ids.count() == ids.distinct().count() > stored
+    # The next day's report finds the cards' earlier rows in the file as well.
+    wh.run_day(landing, source, DAY + dt.timedelta(1))
+    tail = spark.read.parquet(wh.path("card_tail", "as_of=2025-02-26")).select("trans_id")
+    expected = last_rows_before(wh.transactions(), DAY + dt.timedelta(1)).select("trans_id")
+    assert sorted(tail.collect()) == sorted(expected.collect())
