@@ -6,9 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bankwatch.operators.enrich import ENRICHED_COLUMNS
 from bankwatch.operators.investigation import (
     activity_after_first_alert,
     common_compromise_terminals,
+    fraud_alert_evidence,
     report_restatement_audit,
 )
 from bankwatch.operators.velocity import card_velocity_features
@@ -83,3 +85,15 @@ def test_restatement_counts_repeated_rows_one_to_one(spark):
     row, other = (START, "p", None, "1", "1", day), (START, "q", None, None, "1", day)
     got = report_restatement_audit(spark.createDataFrame([row, row, other], MART), spark.createDataFrame([row] * 3, MART), day, after)
     assert rows(got) == [(day, 3, 3, 1, 1), (after, 0, 0, 0, 0)]
+
+
+def test_evidence_lists_the_whole_pattern(spark):
+    minutes = [("1", 0, 90, "REJECT", "X"), ("2", 5, 80, "REJECT", "X"), ("3", 9, 70, "REJECT", "X"), ("4", 12, 60, "SUCCESS", "X"),
+               ("5", 40, 50, "SUCCESS", "Y"), ("6", 300, 50, "SUCCESS", "X")]
+    fact = spark.createDataFrame([(i, "c", START + dt.timedelta(minutes=m), a, r, "T", city) for i, m, a, r, city in minutes],
+                                 FACT.replace("decimal(14,2)", "int") + ", terminal_city string")
+    others = [c for c in [*ENRICHED_COLUMNS, "oper_type", "terminal_type"] if c not in fact.columns]
+    found = fraud_alert_evidence(fact.select("*", *[F.lit(None).cast("string").alias(c) for c in others]))
+    assert rows(found.select("alert_id", "rule", "role", "trans_id", "terminal_city")) == [
+        ("4", "3", "flagged", "4", "X"), ("4", "3", "next", "5", "Y"), ("4", "4", "decline_1", "3", "X"),
+        ("4", "4", "decline_2", "2", "X"), ("4", "4", "decline_3", "1", "X"), ("4", "4", "flagged", "4", "X")]
