@@ -1,50 +1,5 @@
 -- approx_top_terminals: reference result in DuckDB SQL over the input tables.
-WITH checked AS (
-  SELECT transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal, file_name,
-    CASE
-      WHEN transaction_id IS NULL THEN 'missing_id'
-      WHEN length(transaction_id) > 20 THEN 'long_id'
-      WHEN transaction_date IS NULL
-        OR NOT regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-        OR try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_date'
-      WHEN amount IS NULL OR NOT regexp_full_match(amount, '-?[0-9]+([.,][0-9]{1,2})?')
-        OR TRY_CAST(replace(amount, ',', '.') AS DECIMAL(14,2)) IS NULL THEN 'bad_amount'
-      WHEN length(regexp_replace(card_num, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) > 25 OR length(terminal) > 20 OR length(oper_type) > 20
-        OR length(oper_result) > 20 THEN 'too_long'
-    END AS reason
-  FROM txn_feed
-),
-accepted AS (
-  SELECT transaction_id AS trans_id,
-         CAST(strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS trans_date,
-         CAST(replace(amount, ',', '.') AS DECIMAL(14,2)) AS amt,
-         regexp_replace(card_num, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS card_num, oper_type, oper_result, terminal,
-         CAST(try_strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS update_dt, file_name
-  FROM checked WHERE reason IS NULL
-),
-fact AS (
-  SELECT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal, update_dt, file_name
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY update_dt ASC NULLS FIRST,
-      file_name ASC NULLS FIRST, trans_date ASC NULLS FIRST, amt ASC NULLS FIRST,
-      card_num ASC NULLS FIRST, terminal ASC NULLS FIRST, oper_type ASC NULLS FIRST,
-      oper_result ASC NULLS FIRST) AS rn
-    FROM accepted
-    WHERE regexp_full_match(file_name, 'transactions_[0-9]{8}\.txt') AND update_dt IS NOT NULL
-  ) WHERE rn = 1
-),
-bl_rows AS (
-  SELECT passport AS passport_num, CAST("date" AS DATE) AS entry_dt, CAST(try_strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS file_dt, file_name
-  FROM blacklist_feed WHERE passport IS NOT NULL
-),
-bl_fact AS (
-  SELECT passport_num, entry_dt FROM (
-    SELECT *, row_number() OVER (PARTITION BY passport_num ORDER BY file_dt ASC NULLS FIRST,
-      entry_dt ASC NULLS LAST) AS rn
-    FROM bl_rows
-    WHERE regexp_full_match(file_name, 'passport_blacklist_[0-9]{8}\.xlsx') AND file_dt IS NOT NULL
-  ) WHERE rn = 1
-)
+WITH {warehouse}
 SELECT terminal, CAST(count(*) AS DOUBLE) AS approx_txns
 FROM fact WHERE terminal IS NOT NULL GROUP BY terminal
 HAVING count(*) > 0.01 * (SELECT count(*) FROM fact)

@@ -1,82 +1,5 @@
 -- blacklist_unmatched_passports: reference result in DuckDB SQL over the input tables.
-WITH checked AS (
-  SELECT transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal, file_name,
-    CASE
-      WHEN transaction_id IS NULL THEN 'missing_id'
-      WHEN length(transaction_id) > 20 THEN 'long_id'
-      WHEN transaction_date IS NULL
-        OR NOT regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-        OR try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_date'
-      WHEN amount IS NULL OR NOT regexp_full_match(amount, '-?[0-9]+([.,][0-9]{1,2})?')
-        OR TRY_CAST(replace(amount, ',', '.') AS DECIMAL(14,2)) IS NULL THEN 'bad_amount'
-      WHEN length(regexp_replace(card_num, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) > 25 OR length(terminal) > 20 OR length(oper_type) > 20
-        OR length(oper_result) > 20 THEN 'too_long'
-    END AS reason
-  FROM txn_feed
-),
-accepted AS (
-  SELECT transaction_id AS trans_id,
-         CAST(strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS trans_date,
-         CAST(replace(amount, ',', '.') AS DECIMAL(14,2)) AS amt,
-         regexp_replace(card_num, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS card_num, oper_type, oper_result, terminal,
-         CAST(try_strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS update_dt, file_name
-  FROM checked WHERE reason IS NULL
-),
-fact AS (
-  SELECT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal, update_dt, file_name
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY update_dt ASC NULLS FIRST,
-      file_name ASC NULLS FIRST, trans_date ASC NULLS FIRST, amt ASC NULLS FIRST,
-      card_num ASC NULLS FIRST, terminal ASC NULLS FIRST, oper_type ASC NULLS FIRST,
-      oper_result ASC NULLS FIRST) AS rn
-    FROM accepted
-    WHERE regexp_full_match(file_name, 'transactions_[0-9]{8}\.txt') AND update_dt IS NOT NULL
-  ) WHERE rn = 1
-),
-bl_rows AS (
-  SELECT passport AS passport_num, CAST("date" AS DATE) AS entry_dt, CAST(try_strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS file_dt, file_name
-  FROM blacklist_feed WHERE passport IS NOT NULL
-),
-bl_fact AS (
-  SELECT passport_num, entry_dt FROM (
-    SELECT *, row_number() OVER (PARTITION BY passport_num ORDER BY file_dt ASC NULLS FIRST,
-      entry_dt ASC NULLS LAST) AS rn
-    FROM bl_rows
-    WHERE regexp_full_match(file_name, 'passport_blacklist_[0-9]{8}\.xlsx') AND file_dt IS NOT NULL
-  ) WHERE rn = 1
-),
-client_src AS (SELECT client_id AS k, last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone, create_dt, snapshot_dt AS d FROM client_snap),
-client_dedup AS (SELECT DISTINCT * FROM client_src WHERE k IS NOT NULL),
-client_days AS (SELECT d, lead(d) OVER (ORDER BY d) AS next_d FROM (SELECT DISTINCT d FROM client_dedup)),
-client_seq AS (
-  SELECT s.*, dd.next_d, lag(s.d) OVER w AS prev_d, lag(dd.next_d) OVER w AS prev_next,
-         ((lag(s.last_name) OVER w IS DISTINCT FROM s.last_name) OR (lag(s.first_name) OVER w IS DISTINCT FROM s.first_name) OR (lag(s.patronymic) OVER w IS DISTINCT FROM s.patronymic) OR (lag(s.passport_num) OVER w IS DISTINCT FROM s.passport_num) OR (lag(s.passport_valid_to) OVER w IS DISTINCT FROM s.passport_valid_to) OR (lag(s.phone) OVER w IS DISTINCT FROM s.phone)) AS differs, lead(s.d) OVER w IS NULL AS is_last
-  FROM client_dedup s JOIN client_days dd USING (d)
-  WINDOW w AS (PARTITION BY s.k ORDER BY s.d)
-),
-client_open AS (
-  SELECT k, d AS action_day, CASE WHEN prev_d IS NULL THEN coalesce(create_dt, d) ELSE d END AS start_dt,
-         '0' AS deleted_flg,
-         CASE WHEN prev_d IS NULL THEN 'new' WHEN prev_next < d THEN 'returned' ELSE 'changed' END AS action,
-         last_name, first_name, patronymic, passport_num, passport_valid_to, phone, date_of_birth
-  FROM client_seq WHERE prev_d IS NULL OR prev_next < d OR differs
-),
-client_gone AS (
-  SELECT k, prev_next AS action_day, prev_d AS seen FROM client_seq WHERE prev_d IS NOT NULL AND prev_next < d
-  UNION ALL
-  SELECT k, next_d AS action_day, d AS seen FROM client_seq WHERE is_last AND next_d IS NOT NULL
-),
-client_tomb AS (
-  SELECT g.k, g.action_day, g.action_day AS start_dt, '1' AS deleted_flg, 'deleted' AS action, o.last_name, o.first_name, o.patronymic, o.passport_num, o.passport_valid_to, o.phone, o.date_of_birth
-  FROM client_gone g ASOF JOIN client_open o ON g.k = o.k AND g.seen >= o.action_day
-),
-client_events AS (SELECT * FROM client_open UNION ALL SELECT * FROM client_tomb),
-client_hist AS (
-  SELECT k AS client_id, last_name, first_name, patronymic, passport_num, passport_valid_to, phone, date_of_birth, start_dt,
-         coalesce(lead(start_dt) OVER (PARTITION BY k ORDER BY action_day) - 1, DATE '2999-12-31') AS end_dt,
-         deleted_flg, action, action_day
-  FROM client_events
-)
+WITH {warehouse}
 SELECT b.passport_num, b.entry_dt,
   EXISTS (SELECT 1 FROM client_hist c WHERE replace(c.passport_num, ' ', '') = replace(b.passport_num, ' ', ''))
     AS space_match

@@ -1,15 +1,3 @@
 -- ingest_terminal_snapshots: reference result in DuckDB SQL over the input tables.
-WITH t_bad AS (
-  SELECT DISTINCT file_name FROM terminal_feed
-  WHERE terminal_id IS NULL OR length(terminal_id) > 10 OR length(terminal_type) > 10
-     OR length(terminal_city) > 30 OR length(terminal_address) > 100
-  UNION
-  SELECT file_name FROM terminal_feed GROUP BY file_name, terminal_id
-  HAVING count(DISTINCT {'a': terminal_type, 'b': terminal_city, 'c': terminal_address}) > 1
-),
-t_rows AS (
-  SELECT DISTINCT terminal_id, terminal_type, terminal_city, terminal_address, file_name,
-         CAST(try_strptime(regexp_extract(file_name, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS snapshot_dt
-  FROM terminal_feed WHERE file_name NOT IN (SELECT file_name FROM t_bad)
-)
+WITH {warehouse}
 SELECT terminal_id, terminal_type, terminal_city, terminal_address, snapshot_dt FROM t_rows
