@@ -263,13 +263,15 @@ def approx_amount_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
 def approx_top_terminals(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Terminals above ``share`` of all transactions, with their counts.
 
-    Counts are exact (a map-side-combined ``groupBy``); the total comes from a
-    scalar subquery, so no row is joined to it.
+    Counts are exact (a map-side-combined ``groupBy``); the total adds them up in
+    a scalar subquery that reuses their shuffle, so the fact is read once.
     """
-    total = fact.agg(F.count(F.lit(1)).alias("n"))
-    counts = (fact.where(F.col("terminal").isNotNull())
-              .groupBy("terminal").agg(F.count(F.lit(1)).alias("txns")))
-    return (counts.where(F.col("txns") > F.lit(share) * total.scalar())
+    counts = fact.groupBy("terminal").agg(F.count(F.lit(1)).alias("txns"))
+    total = counts.agg(F.sum("txns").alias("n"))
+    # One condition over both columns: a filter on the terminal alone would move below the
+    # counts and make them differ from those of the total.
+    known = F.when(F.col("terminal").isNotNull(), F.col("txns"))
+    return (counts.where(known > F.lit(share) * total.scalar())
             .select("terminal", F.col("txns").cast("double").alias("approx_txns")))
 
 

@@ -84,6 +84,13 @@ def terminal_versions(terminals: DataFrame) -> DataFrame:
         F.col("valid_from").alias("t_from"), F.col("end_dt").alias("t_to"))
 
 
+def with_terminal(fact: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Every fact row with ``terminal_type`` and ``terminal_city`` as valid on its date."""
+    t = terminal_versions(terminals)
+    return fact.join(t, (_probe("terminal") == F.col("t_id"))
+                     & F.to_date("trans_date").between(F.col("t_from"), F.col("t_to")), "left").drop("t_id", "t_from", "t_to")
+
+
 def enrich_point_in_time(fact: DataFrame, terminals: DataFrame, cards: DataFrame,
                          accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Every fact row with the dimension versions valid on its date; one row per fact row.
@@ -93,9 +100,7 @@ def enrich_point_in_time(fact: DataFrame, terminals: DataFrame, cards: DataFrame
     day = F.to_date("trans_date")
     tx = fact.select("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result",
                      "terminal", day.alias("_day"))
-    t = terminal_versions(terminals)
-    tx = tx.join(t, (_probe("terminal") == F.col("t_id"))
-                 & F.col("_day").between(F.col("t_from"), F.col("t_to")), "left")
+    tx = with_terminal(tx, terminals)
     pieces = ownership_pieces(cards, accounts, clients).withColumnRenamed("card_num", "p_card")
     tx = tx.join(pieces, (_probe("card_num") == F.col("p_card"))
                  & F.col("_day").between(F.col("piece_from"), F.col("piece_to")), "left")
@@ -118,10 +123,10 @@ def enrich_all_versions(fact: DataFrame, terminals: DataFrame, cards: DataFrame,
         F.col("client_id").alias("l_client"), "passport_num", "passport_valid_to", "phone",
         full_name("last_name", "first_name", "patronymic").alias("fio"))
     tx = fact.select("trans_id", "trans_date", "amt", "card_num", "oper_result", "terminal")
-    tx = tx.join(t, F.col("terminal") == F.col("t_id"), "left")
-    tx = tx.join(c, F.col("card_num") == F.col("c_card"), "left")
-    tx = tx.join(a, F.col("c_account") == F.col("a_account"), "left")
-    tx = tx.join(cl, F.col("a_client") == F.col("l_client"), "left")
+    tx = tx.join(t, _probe("terminal") == F.col("t_id"), "left")
+    tx = tx.join(c, _probe("card_num") == F.col("c_card"), "left")
+    tx = tx.join(a, _probe("c_account") == F.col("a_account"), "left")
+    tx = tx.join(cl, _probe("a_client") == F.col("l_client"), "left")
     return tx.select(
         "trans_id", "trans_date", "amt", "card_num", "oper_result", "terminal", "terminal_city",
         F.col("a_account").alias("account_num"), "valid_to", F.col("l_client").alias("client_id"),

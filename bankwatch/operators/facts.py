@@ -17,6 +17,9 @@ FACT_TRANSACTION_COLUMNS = [
     "terminal", "update_dt",
 ]
 
+# Lines of a batch whose ids are small enough to broadcast (about 30 bytes each).
+BROADCAST_IDS = 1_000_000
+
 # Order deciding which line of an id is kept: first file, then the line with
 # the earliest time and smallest remaining values (nulls first).
 _KEEP_ORDER = ["update_dt", "file_name", "trans_date", "amt", "card_num", "terminal",
@@ -39,9 +42,16 @@ def load_transactions_fact(accepted: DataFrame) -> DataFrame:
 
 
 def append_transactions(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of one batch to append: one line per id, ids already in the fact left out."""
-    fresh = first_line_per_id(batch)
-    return (fresh.join(fact.select("trans_id"), "trans_id", "left_anti")
+    """Rows of one batch to append: one line per id, ids already in the fact left out.
+
+    A batch of up to ``BROADCAST_IDS`` lines is sent to the fact's ids, so that
+    only ids found there are shuffled; a larger one meets all of them in a
+    shuffled join. The batch is counted for that: pass a persisted one.
+    """
+    fresh, stored = first_line_per_id(batch), fact.select("trans_id")
+    if batch.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        stored = stored.join(F.broadcast(batch.select("trans_id")), "trans_id", "left_semi")
+    return (fresh.join(stored, "trans_id", "left_anti")
             .select(*FACT_TRANSACTION_COLUMNS, "file_name"))
 
 

@@ -117,10 +117,10 @@ def _first_start(spec: DimensionSpec, day: Column) -> Column:
     return day
 
 
-def replay_events(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
+def replay_events(snapshots: DataFrame, spec: DimensionSpec, day_col: str = "snapshot_dt") -> DataFrame:
     """Version events of replaying all snapshot days in date order.
 
-    ``prepared`` comes from ``prepare_snapshots``. Returns ``key, values...,
+    Returns ``key, values...,
     start_dt, deleted_flg, action, action_day`` with ``action`` in ``new``,
     ``changed``, ``deleted``, ``returned``. Only days that have a snapshot
     count, so an empty or failed day leaves every key alone.
@@ -128,9 +128,9 @@ def replay_events(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
     key = spec.key
     # Distinct snapshot days with the following snapshot day: one row per day,
     # a table bounded by the calendar, so it is broadcast.
-    days = prepared.select("snapshot_dt").distinct()
+    days = snapshots.where(F.col(key).isNotNull()).select(F.col(day_col).alias("snapshot_dt")).distinct()
     days = days.withColumn("next_day", F.lead("snapshot_dt").over(Window.orderBy("snapshot_dt")))
-    rows = prepared.join(F.broadcast(days), "snapshot_dt", "inner")
+    rows = prepare_snapshots(snapshots, spec, day_col).join(F.broadcast(days), "snapshot_dt", "inner")
 
     w = Window.partitionBy(key).orderBy("snapshot_dt")
     tracked = F.struct(*spec.tracked)
@@ -203,13 +203,12 @@ def history_from_events(events: DataFrame, spec: DimensionSpec) -> DataFrame:
 def replay_history(snapshots: DataFrame, spec: DimensionSpec,
                    day_col: str = "snapshot_dt") -> DataFrame:
     """Full type-2 history from daily snapshots, replayed in ascending day order."""
-    return history_from_events(replay_events(prepare_snapshots(snapshots, spec, day_col), spec),
-                               spec)
+    return history_from_events(replay_events(snapshots, spec, day_col), spec)
 
 
 def change_log(snapshots: DataFrame, spec: DimensionSpec, day_col: str = "snapshot_dt") -> DataFrame:
     """Per key and snapshot day, what the replay did: new, changed, deleted or returned."""
-    events = replay_events(prepare_snapshots(snapshots, spec, day_col), spec)
+    events = replay_events(snapshots, spec, day_col)
     return events.select(
         F.lit(spec.entity).alias("entity"),
         F.col(spec.key).alias("key_value"),

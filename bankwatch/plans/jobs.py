@@ -9,6 +9,7 @@ parameters default to days inside the ten-day sample period (2025-02-24 to
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from bankwatch.operators.rules import RULE_FLAGS, hits
 from bankwatch.operators.scd2 import SPECS, change_log, history_columns
 from bankwatch.plans import reports
 from bankwatch.plans.state import (
+    FEED_TABLES,
     FeedTables,
     account_snapshots,
     build_state,
@@ -395,7 +397,7 @@ def terminal_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_rate_by_terminal_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decline share per terminal type and operation type."""
-    return analytics.reject_rate_by_terminal_type(reports.enriched(_state(spark, tables_dir)))
+    return analytics.reject_rate_by_terminal_type(reports.at_terminals(_state(spark, tables_dir)))
 
 
 def client_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,7 +407,7 @@ def client_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_multi_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards used in three or more cities on one day."""
-    return analytics.card_multi_city_days(reports.enriched(_state(spark, tables_dir)))
+    return analytics.card_multi_city_days(reports.at_terminals(_state(spark, tables_dir)))
 
 
 def approx_distinct_cards_per_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,7 +433,7 @@ def linked_client_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card sessions split at more than 30 minutes of silence."""
-    return runs.card_activity_sessions(reports.enriched(_state(spark, tables_dir)))
+    return runs.card_activity_sessions(reports.at_terminals(_state(spark, tables_dir)))
 
 
 def probing_decline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,9 +459,17 @@ def common_compromise_terminals(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- the stored warehouse
 
-# Warehouses already replayed in this process, by (application, tables folder),
-# so queries over the replayed state share one replay.
-_REPLAYED: dict[tuple[str, str], str] = {}
+# Warehouses already replayed in this process, by (application, tables folder, version of
+# its files), so queries over the replayed state share one replay.
+_REPLAYED: dict[tuple[str, str, int], str] = {}
+
+
+def _files_version(feeds: FeedTables) -> int:
+    """A number that changes when a file of the input tables is added, replaced or removed."""
+    seen = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = [getattr(feeds, name).select(*seen).distinct() for name in FEED_TABLES]
+    return reduce(DataFrame.union, files).agg(
+        F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0]
 
 
 def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -468,9 +478,9 @@ def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 def replayed_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A warehouse loaded day by day from an empty start over every pending day."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    feeds = _feeds(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, _files_version(feeds))
     if key not in _REPLAYED:
-        feeds = _feeds(spark, tables_dir)
         wh = _fresh_warehouse(spark, "replay")
         wh.run_until(TableLanding(feeds), TableSource(feeds))
         _REPLAYED[key] = wh.root

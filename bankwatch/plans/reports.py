@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions.scalars import minutes_between
-from bankwatch.operators.enrich import enrich_all_versions, enrich_point_in_time
+from bankwatch.operators.enrich import enrich_all_versions, enrich_point_in_time, with_terminal
 from bankwatch.operators.features import SEQUENCE_ORDER, fraud_feature_view
 from bankwatch.operators.rules import (
     amount_probing,
@@ -35,6 +35,11 @@ def enriched(state: WarehouseState, fact: DataFrame | None = None) -> DataFrame:
     return enrich_point_in_time(state.transactions if fact is None else fact, *state.dims())
 
 
+def at_terminals(state: WarehouseState) -> DataFrame:
+    """The state's fact with the terminals' type and city, for jobs that need no client."""
+    return with_terminal(state.transactions, state.terminals)
+
+
 def features(state: WarehouseState, fact: DataFrame | None = None) -> DataFrame:
     """The fraud feature view over all loaded rows (or the given fact rows)."""
     return fraud_feature_view(enriched(state, fact))
@@ -113,13 +118,15 @@ def report_reference_compatible(state: WarehouseState) -> DataFrame:
     card sequences are keyed by the *dimension's* card number, so all
     transactions of unknown cards form one sequence; the blacklist counts
     whatever it holds. Rows carry their own date as ``report_dt``. The
-    unknown-card sequence is still windowed by day chunks, so it never
-    lands in a single task.
+    unknown-card sequence is windowed by minute, a known card's by day, so
+    neither lands in a single task.
     """
     rows = enrich_all_versions(state.transactions, *state.dims())
+    chunk = F.when(F.col("dim_card_num").isNull(), F.date_trunc("minute", "trans_date")).otherwise(
+        F.date_trunc("day", "trans_date"))
     seq = sequence_neighbours(
         rows.withColumn("_seq", F.struct(F.col("dim_card_num").alias("card"))),
-        key="_seq", order=["trans_date", "trans_id"], chunk=F.to_date("trans_date"),
+        key="_seq", order=["trans_date", "trans_id"], chunk=chunk,
         prev_cols=["amt", "trans_date", "oper_result"], n_prev=3,
         next_cols=["trans_date", "terminal_city"])
 
