@@ -32,6 +32,21 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_every_telling_word_counts(spark):
+    # Made-up words stand for a hundred insults, each in about twenty texts.
+    draw = random.Random(6)
+    insults = [f"{a}{b}zonk" for a in "bcdfghklmn" for b in ("ab", "ec", "id", "of", "ug", "ak", "el", "im", "on", "up")]
+    rows = []
+    for i in range(2000):
+        words = invented(draw, False).split()
+        rows.append((" ".join(words + draw.sample(insults, 5) if i % 5 == 0 else words), int(i % 5 == 0)))
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    plain = "word1 word2 word3 word4"
+    texts = spark.createDataFrame(list(enumerate([plain, *(f"{plain} {w}" for w in insults)])), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(texts, model).collect()}
+    assert all(score[i] > score[0] for i in range(1, 101))
+
+
 def test_toxicity_without_toxic_labels(spark, odd_docs):
     model = toxicity.learn_toxicity(spark.createDataFrame([("a b", 0), ("c", 0)], "text string, toxic int"))
     assert all(r.predicted == 0 for r in toxicity.score_toxicity(odd_docs, model).collect())
