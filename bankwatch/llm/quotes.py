@@ -1,16 +1,18 @@
 """Conversations from messages that quote each other, in DataFrame functions only.
 
 Lines that start with ``>`` are quotes, one level for each ``>``. Every quoted
-line is looked up, by a hash of its normalised text, among the lines that
-messages of the same thread wrote themselves. A message replies to the one
-whose lines it quotes at the outermost level. Following the replies back gives
-each conversation's first message, and its messages in order of reply without
-the quotes.
+passage is looked up as a whole, by a hash of its normalised lines, in what
+messages of the same thread wrote themselves; the latest earlier message that
+holds it is the one quoted. For quotes that were shortened or changed, the
+latest writers of their single lines are compared by how many of them they
+wrote. A message replies to the one it quotes at the
+outermost level. Following the replies back gives each conversation's first
+message, and its messages in order of reply without the quotes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.llm.common import SPACES, frozen, running_totals, whole_text
@@ -19,6 +21,9 @@ QUOTE = r"^[ \t]*(?:>[ \t]*)+"
 # The line that mail programs put before a quote.
 ATTRIBUTION = r"^(?i:on|am|le|el) .*(?i:wrote|schrieb|écrit|escribió) ?:\s*$"
 
+# Checksums of passages are kept below this prime, so that their products fit a long.
+PRIME = (1 << 31) - 1
+
 
 def own_words(text: Column) -> Column:
     """The text without quoted lines and, if it has any, without attribution lines."""
@@ -29,23 +34,73 @@ def own_words(text: Column) -> Column:
 
 
 def _lines(messages: DataFrame) -> DataFrame:
-    """``thread, message, level, line`` with the hash of each line that is not blank."""
-    every = messages.select("thread", "message", F.explode(F.split("text", "\r?\n")).alias("_line"))
+    """The lines that are not blank, each with its passage and the passage's checksums up to it.
+
+    A passage is a run of lines of one quote level; a message's own lines are
+    one passage, whatever it quotes between them. ``at`` counts a passage's
+    lines from 1, ``first`` is the hash of the first one, ``sum`` adds up the
+    lines' parts and ``turns`` the parts times ``at``, so that order counts.
+    """
+    every = messages.select("thread", "message", F.posexplode(F.split("text", "\r?\n")).alias("_pos", "_line"))
     marks = F.regexp_extract("_line", QUOTE, 0)
     words = F.lower(F.trim(F.regexp_replace(F.regexp_replace("_line", QUOTE, ""), SPACES, " ")))
-    return every.where(words != "").select(
-        "thread", "message", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), F.xxhash64(words).alias("line"))
+    levels = every.select("thread", "message", "_pos", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
+                          F.when(words != "", F.xxhash64(words)).alias("line"))
+    whole = Window.partitionBy("thread", "message").orderBy("_pos")
+    new = F.coalesce((F.col("level") != F.lag("level").over(whole)).cast("int"), F.lit(0))
+    runs = (levels.withColumn("_new", new)
+            .withColumn("passage", F.when(F.col("level") == 0, F.lit(-1)).otherwise(F.sum("_new").over(whole)))
+            .where(F.col("line").isNotNull()).withColumn("part", F.pmod("line", F.lit(PRIME))))
+    inside = Window.partitionBy("thread", "message", "passage").orderBy("_pos")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return (runs.withColumn("at", F.row_number().over(inside).cast("long"))
+            .withColumn("first", F.first("line").over(so_far))
+            .withColumn("sum", F.sum("part").over(so_far))
+            .withColumn("turns", F.sum(F.pmod(F.col("at") * F.col("part"), F.lit(PRIME))).over(so_far))
+            .withColumn("last", F.lead("at").over(inside).isNull())
+            .drop("_pos", "_new"))
+
+
+def _written(own: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Where messages wrote as many lines, from the same first line on, as a ``wanted`` passage has."""
+    starts = own.join(wanted, ["thread", "first"]).select(
+        "thread", "message", "first", "size", F.col("at").alias("_start"), (F.col("at") + F.col("size") - 1).alias("at"),
+        (F.col("sum") - F.col("part")).alias("_sum"),
+        (F.col("turns") - F.pmod(F.col("at") * F.col("part"), F.lit(PRIME))).alias("_turns"))
+    both = starts.join(own.select("thread", "message", "at", "sum", "turns"), ["thread", "message", "at"])
+    total = F.pmod(F.col("sum") - F.col("_sum"), F.lit(PRIME))
+    return both.select("thread", "message", "first", "size", total.alias("sum"), F.pmod(
+        F.col("turns") - F.col("_turns") - F.pmod((F.col("_start") - 1) * total, F.lit(PRIME)), F.lit(PRIME)).alias("turns"))
 
 
 def replies(messages: DataFrame) -> DataFrame:
     """``thread, message, parent``: the earlier message that each message quotes, if one is found."""
-    lines = _lines(messages)
-    # One earliest writer per line, however often the line occurs.
-    writers = lines.where("level = 0").groupBy("thread", "line").agg(F.min("message").alias("parent"))
-    quoted = lines.where("level > 0").join(writers, ["thread", "line"]).where("parent < message")
-    votes = quoted.groupBy("thread", "message", "level", "parent").agg(F.count(F.lit(1)).alias("_lines"))
-    return votes.groupBy("thread", "message").agg(
-        F.max_by("parent", F.struct(-F.col("level"), F.col("_lines"), F.col("parent"))).alias("parent"))
+    lines = frozen(_lines(messages))
+    own, quoted = lines.where("level = 0").withColumn("first", F.col("line")), lines.where("level > 0")
+    passage = ["thread", "first", "size", "sum", "turns"]
+
+    def single(rows: DataFrame) -> DataFrame:
+        return rows.select("thread", "message", "level", F.col("line").alias("first"), F.lit(1).cast("long").alias("size"),
+                           F.col("part").alias("sum"), F.col("part").alias("turns"))
+
+    long = quoted.where("last and at > 1").select(
+        "thread", "message", "level", "first", F.col("at").alias("size"),
+        F.pmod("sum", F.lit(PRIME)).alias("sum"), F.pmod("turns", F.lit(PRIME)).alias("turns"))
+    written = _written(own, long.select("thread", "first", "size").distinct()).withColumn("level", F.lit(0))
+    # Level 0 marks writers. Of one message's rows they come last, so that no message quotes itself.
+    met = single(lines).unionByName(long).unionByName(written)
+    earlier = Window.partitionBy(*passage).orderBy("message", F.col("level").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    writer = F.last(F.when(F.col("level") == 0, F.col("message")), ignorenulls=True).over(earlier)
+    found = met.withColumn("parent", writer).where("level > 0 and parent is not null")
+    each = ["thread", "message", "level"]
+    candidates = found.groupBy(*each, "parent").agg(
+        F.sum(F.when(F.col("size") > 1, F.col("size")).otherwise(0)).alias("_together"))
+    # All quoted lines count for a candidate that wrote them, also those with a later writer.
+    wrote = own.select("thread", F.col("message").alias("parent"), "line").distinct()
+    held = (candidates.join(quoted.select(*each, "line"), each).join(wrote, ["thread", "parent", "line"])
+            .groupBy(*each, "parent", "_together").agg(F.count(F.lit(1)).alias("_lines")))
+    return held.groupBy("thread", "message").agg(
+        F.max_by("parent", F.struct(-F.col("level"), F.col("_together"), F.col("_lines"), F.col("parent"))).alias("parent"))
 
 
 def build_conversations(messages: DataFrame, thread_column: str = "conv_id", turn_column: str = "turn",

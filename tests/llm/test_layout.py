@@ -126,3 +126,13 @@ def test_conversations_from_quotes(spark):
         ("t", 0): ("Shall we meet?\nOn Monday.", 0, None, 0, 0), ("t", 1): ("Yes.", 0, 0, 1, 1),
         ("t", 2): ("Good, at ten.", 0, 1, 2, 3), ("t", 3): ("A new subject", 3, None, 0, 0),
         ("t", 4): ("I cannot.", 0, 0, 1, 2), ("u", 0): ("Hm", 0, None, 0, 0), ("u", None): ("", -1, None, 0, 0)}
+
+
+def test_quotes_link_to_the_latest_message_that_holds_them(spark):
+    # Invented mails: a revised text, a repeated answer, and quotes with lines left out or in another order.
+    rows = [
+        (0, "A\nB\nC"), (1, "A\nB\nD"), (2, "> A\n> B\n> D\nGood."), (3, "> A\n> B\n> C\nBetter."), (4, "Yes"), (5, "Yes"),
+        (6, "> Yes\nFine."), (7, "D\nB\nA"), (8, "> A\n> B\nBoth."), (9, "> A\n>\n> C\nShort."), (10, "> B\n> D\nEnd."),
+        (11, "x\nB\n> Yes\nD\ny"), (12, "> B\n> D\n> y\nLast.")]
+    found = quotes.replies(spark.createDataFrame(rows, "message int, text string").selectExpr("'t' thread", "message", "text"))
+    assert {r.message: r.parent for r in found.collect()} == {2: 1, 3: 0, 6: 5, 8: 1, 9: 0, 10: 1, 11: 5, 12: 11}
