@@ -86,6 +86,8 @@ def blocks(page: str):
             bare = [n.split(".")[0] for n in names]
             if tag in bare:
                 del stack[len(bare) - 1 - bare[::-1].index(tag):]
+        elif tag == "svg" and mark[3].endswith("/"):
+            continue  # a drawing without contents has no end tag
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
