@@ -30,10 +30,12 @@ SMOOTHING = 0.5
 RAW = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title"}
 # Elements around an article that are not part of it.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "button", "select", "dialog", "head"}
-# The same, by words in an element's class, id or role.
+# The same, by an element's class, id or role. Only whole names count: "no-sidebar" or "article-header" say nothing.
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "comment", "comments", "cookie", "cookies",
                "consent", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"}
+# Elements that hold the article, whatever they are called.
+AROUND = {"html", "body", "main", "article"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
@@ -100,18 +102,20 @@ def blocks(page: str):
                 if bare in closes:
                     del stack[i:]
                     break
-            own = {w for m in _NAMES.finditer(mark[3]) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+            given = {w for m in _NAMES.finditer(mark[3]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+            own = {w for name in given for w in re.split(r"[^a-z0-9]+", name) if w}
+            kinds = {tag} & ASIDE | given & ASIDE_NAMES if tag not in AROUND else set()
             if not mark[3].rstrip().endswith("/"):
-                stack.append((".".join([tag, *sorted(own)]), tag in ASIDE and not _in_article(tag, names) or bool(own & ASIDE_NAMES)))
+                stack.append((".".join([tag, *sorted(own)]), bool(kinds - {"header"} if _in_article(names) else kinds)))
     if at < len(page):
         take(page[at:])
     if found := block():
         yield found
 
 
-def _in_article(tag: str, path: list[str]) -> bool:
+def _in_article(path: list[str]) -> bool:
     """An article's own header holds its headline."""
-    return tag == "header" and any(t.split(".")[0] in ("article", "main") for t in path)
+    return any(t.split(".")[0] in ("article", "main") for t in path)
 
 
 def main_text(page: str) -> str:

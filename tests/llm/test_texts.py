@@ -59,6 +59,8 @@ def test_toxicity_without_toxic_labels(spark, odd_docs):
      "<div class='comments'>Nice read, thanks.</div><footer>Imprint.</footer>", "Head\nA first, longer line.\nNext one."),
     ("<script>if (a<b) x('</p>');</script><p>5 &lt; 6, he said.</p><style>p{}</style><!-- <p>no</p> -->", "5 < 6, he said."),
     ("<p>Before, it said.</p><svg viewBox='0 0 1 1' /><p>After, it said.</p>", "Before, it said.\nAfter, it said."),
+    ("<body class='no-sidebar'><article class='post comments-open'><div class='article-header'><h1>A headline, long too.</h1></div>"
+     "<p>A first, longer line.</p><div class='share'>Send it.</div></article></body>", "A headline, long too.\nA first, longer line."),
     ("<p title='a > b'>Quoted sign.</p><p id=x'y>Odd quote.</p> <", "Quoted sign.\nOdd quote.\n<"),
 ])
 def test_main_text(page, text):
