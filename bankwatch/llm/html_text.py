@@ -4,8 +4,9 @@ Every piece of text hangs on a path of tags from the page's root. For each
 path the text length, the share of link text and the punctuation are summed up
 over the page. Running text collects on few paths with long, punctuated pieces;
 menus and notices spread over paths with short ones. A path's two ratios are
-fused into one score, smoothed over the paths beside it, and the paths above a
-threshold give the article.
+fused into one score, smoothed over the paths beside it. The paths above a
+threshold show which elements hold the article; all text in these belongs to it,
+short list items and table cells too.
 """
 
 from __future__ import annotations
@@ -51,8 +52,11 @@ _PUNCTUATION = re.compile(r"[.,;:!?。、，！？…]")
 
 
 def blocks(page: str):
-    """``(path, text, link characters)`` of each block of text, in page order."""
-    stack: list[tuple[str, bool]] = []  # tag with its names, and whether it lies beside the article
+    """``(path, text, link characters, elements)`` of each block of text, in page order.
+
+    The elements are those around the block, outermost first, as ``(number, tag)``.
+    """
+    stack: list[tuple[str, bool, int]] = []  # tag with its names, whether it lies beside the article, where it starts
     pieces: list[str] = []
     linked = 0
     at = 0
@@ -60,8 +64,9 @@ def blocks(page: str):
     def block():
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
-        found = ("/".join(t for t, _ in stack if t.split(".")[0] not in INLINE), text, linked)
-        skip = any(aside for _, aside in stack)
+        outer = [(t, start) for t, _, start in stack if t.split(".")[0] not in INLINE]
+        found = ("/".join(t for t, _ in outer), text, linked, [(start, t.split(".")[0]) for t, start in outer])
+        skip = any(aside for _, aside, _ in stack)
         pieces.clear()
         linked = 0
         return found if text and not skip else None
@@ -69,7 +74,7 @@ def blocks(page: str):
     def take(text: str):
         nonlocal linked
         pieces.append(text)
-        if any(t.split(".")[0] == "a" for t, _ in stack):
+        if any(t.split(".")[0] == "a" for t, *_ in stack):
             linked += len(text)
 
     while mark := _MARKUP.search(page, at):
@@ -83,7 +88,7 @@ def blocks(page: str):
             yield found
         if tag == "br":
             pieces.append(" ")
-        names = [t for t, _ in stack]
+        names = [t for t, *_ in stack]
         if mark[1]:
             bare = [n.split(".")[0] for n in names]
             if tag in bare:
@@ -106,7 +111,7 @@ def blocks(page: str):
             own = {w for name in given for w in re.split(r"[^a-z0-9]+", name) if w}
             kinds = {tag} & ASIDE | given & ASIDE_NAMES if tag not in AROUND else set()
             if not mark[3].rstrip().endswith("/"):
-                stack.append((".".join([tag, *sorted(own)]), bool(kinds - {"header"} if _in_article(names) else kinds)))
+                stack.append((".".join([tag, *sorted(own)]), bool(kinds - {"header"} if _in_article(names) else kinds), mark.start()))
     if at < len(page):
         take(page[at:])
     if found := block():
@@ -118,11 +123,51 @@ def _in_article(path: list[str]) -> bool:
     return any(t.split(".")[0] in ("article", "main") for t in path)
 
 
+def _article_elements(found: list, content: list[bool]) -> set[int]:
+    """Numbers of the elements that hold the article, from the blocks that are surely ``content``.
+
+    That is the outermost article or main element around such a block. Without
+    one it is the element that the block's own lies in, and those around it for
+    as long as they add less text than they hold and no lists of links. The
+    page's body also holds menus, so of its parts only those count that are not
+    mostly links.
+    """
+    size: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for _, text, linked, around in found:
+        for number, _ in around:
+            size[number][0] += len(text)
+            size[number][1] += min(linked, len(text))
+    inside, whole_page = set(), False
+    for (_, _, _, around), sure in zip(found, content, strict=True):
+        if not sure or any(number in inside for number, _ in around):
+            continue
+        marked = [number for number, tag in around if tag in ("article", "main")]
+        holders = [number for number, tag in around[:-1] if tag not in ("html", "body")]
+        if marked:
+            inside.add(marked[0])
+        elif not holders:
+            whole_page = True
+        else:
+            at = holders.pop()
+            while holders:
+                text, links = (a - b for a, b in zip(size[holders[-1]], size[at], strict=True))
+                if text > size[at][0] or 2 * links > text:
+                    break
+                at = holders.pop()
+            inside.add(at)
+    if whole_page:
+        for _, _, _, around in found:
+            part = next((number for number, tag in around if tag not in ("html", "body")), None)
+            if part is not None and 2 * size[part][1] <= size[part][0]:
+                inside.add(part)
+    return inside
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     found = list(blocks(page))
     sums = defaultdict(lambda: [0, 0, 0, 0])
-    for path, text, linked in found:
+    for path, text, linked, _ in found:
         own = sums[path]
         for i, n in enumerate((len(text), min(linked, len(text)), len(_PUNCTUATION.findall(text)), 1)):
             own[i] += n
@@ -134,7 +179,10 @@ def main_text(page: str) -> str:
         best_beside[parent] = max(best_beside[parent], own)
     smooth = {p: own + SMOOTHING * best_beside[p.rpartition("/")[0]] for p, own in score.items()}
     least = THRESHOLD * max(smooth.values(), default=0.0)
-    return "\n".join(text for path, text, _ in found if smooth[path] >= least and score[path] > 0)
+    content = [smooth[path] >= least and score[path] > 0 for path, *_ in found]
+    inside = _article_elements(found, content)
+    return "\n".join(text for (_, text, _, around), kept in zip(found, content, strict=True)
+                     if kept or any(number in inside for number, _ in around))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

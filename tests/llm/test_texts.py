@@ -73,6 +73,15 @@ def test_unmarked_page_keeps_running_text():
     assert html_text.main_text(menu + prose + menu).count("\n") == 5
 
 
+@pytest.mark.parametrize("around", ["article", "div", "body"])
+def test_short_blocks_of_the_article_stay(around):
+    prose = "<p>" + "Some words, more words, and then. " * 9 + "</p>"
+    short = "<ul>" + "<li>An item of the list</li>" * 5 + "</ul><table><tr><td>7</td><td>8 m</td></tr></table>"
+    menu = "<ul>" + "<li><a href=/x>Item</a></li>" * 9 + "</ul>"
+    lines = html_text.main_text(f"{menu}<{around}><h2>Head</h2>{prose * 5}{short}{prose * 5}</{around}>{menu}").split("\n")
+    assert len(lines) == 18 and lines[0] == "Head" and lines[6:13] == ["An item of the list"] * 5 + ["7", "8 m"]
+
+
 def test_pages_with_nulls_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>New text.", "old"), (2, "<p>New text.", "old")],
                                   "page_id long, html string, text string")
