@@ -7,13 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.llm import exact_dedup, html_text, minhash, mixing, packing, personal_data, shards, simhash, toxicity
+from bankwatch.llm import (
+    exact_dedup,
+    html_text,
+    manifest,
+    minhash,
+    mixing,
+    packing,
+    periodic,
+    personal_data,
+    repeats,
+    shards,
+    simhash,
+    toxicity,
+)
 
 # Weights that repeat over the sources in order of name.
 SOURCE_WEIGHTS = [5, 2, 1]
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 24
+# What a document's record in the manifest holds, in order.
+RECORD = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -98,3 +113,32 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     dealt = shards.assign_shards(_table(spark, tables, "documents"), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document is passages that the corpus holds more than once, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest run of repeating words, and digests of all runs and of the text without them."""
+    found = periodic.collapse_runs(docs)
+    longest = F.reverse(F.array_sort(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = found.withColumn("_top", F.get(longest, F.lit(0)))
+    period = -F.col("_top.shorter")
+    return top.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_top.before")).alias("start"),
+        F.col("_top.length").alias("length"), period.alias("period"),
+        F.expr("1000 * _top.length div -_top.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_proofs(docs: DataFrame, n_chars_now: str = "n_chars") -> DataFrame:
+    """Every document's proof in the manifest, checked against the length that ``n_chars_now`` gives today."""
+    then = manifest.record_hash([F.col(c) for c in RECORD])
+    now = manifest.record_hash([F.col(n_chars_now if c == "n_chars" else c) for c in RECORD])
+    return manifest.prove_documents(docs, then, now)
