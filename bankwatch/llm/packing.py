@@ -9,6 +9,7 @@ sequence is opened only if the piece fits in none.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 
 import numpy as np
@@ -23,6 +24,9 @@ from bankwatch.llm.common import whole_text
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of so many characters is left to the file's own tokenizer.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 # Documents packed together by one task; more of them leave fewer sequences half empty.
 DOCUMENTS_PER_TASK = 20_000
 
@@ -30,18 +34,26 @@ DOCUMENTS_PER_TASK = 20_000
 def byte_tokenizer(path: str):
     """A function from a text to the token ids of a byte-level BPE file.
 
-    The vocabulary is read from the file; tiktoken, several times faster at
-    the same merges, applies it. Strings that name special tokens are ordinary
-    text.
+    The ids are those of the file's own tokenizer, whose added tokens, such as
+    ``<|endoftext|>``, also count where a text spells them out. The vocabulary
+    is read from the file; tiktoken, several times faster at the same merges,
+    applies it, except to texts with very long white space, which it cannot split.
     """
     # Printable Latin-1 characters stand for their own byte, the next characters for the other bytes.
     letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in letters]
     byte_of = {chr(b): b for b in letters} | {chr(256 + i): b for i, b in enumerate(others)}
     source = Tokenizer.from_file(path)
-    special = {t.content for t in source.get_added_tokens_decoder().values()}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in source.get_vocab().items() if token not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = {t.content: i for i, t in source.get_added_tokens_decoder().items()}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in source.get_vocab().items() if token not in added}
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return source.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, length: int, end_id: int,

@@ -84,7 +84,6 @@ def tokenizer_path():
 
 def test_packing_round_trip(odd_docs, no_docs, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(odd_docs, tokenizer_path, length=100, end_id=2).collect()
     documents = {}
     for r in sorted(pieces, key=lambda r: (r.doc_id or 0, r.piece)):
@@ -104,6 +103,45 @@ def test_packing_round_trip(odd_docs, no_docs, tokenizer_path):
     assert packing.pack_documents(no_docs, tokenizer_path).count() == 0
 
 
+def test_ids_of_extreme_texts(tokenizer_path):
+    encode, tokenizer = packing.byte_tokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    texts = [" " * 1_000_000 + "x", "\n" * 1_000_000 + "x", "abcdefgh" * 50_000, "a <|endoftext|> b<|endoftext|>", "<|endoftext",
+             "x" + " \t\n" * 9_999 + "y", ("ab" + " " * 9_999) * 20, "é\u2003" * 10_000 + "\u2003" * 20_000]
+    for text in texts:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def packed_by_hand(sizes, length):
+    """Each piece goes where the squared counts of open sequences per remaining room add up to the least."""
+    rooms, count = [], {}
+    for size in sizes:
+        best = None
+        for room in sorted({r for r in rooms if r >= size}):
+            after = dict(count)
+            after[room] -= 1
+            if room > size:
+                after[room - size] = after.get(room - size, 0) + 1
+            cost = sum(n * n for n in after.values())
+            if best is None or cost < best[0]:
+                best = cost, room
+        room = best[1] if best else length
+        if best:
+            count[room] -= 1
+            rooms.remove(room)
+        if room > size:
+            rooms.append(room - size)
+            count[room - size] = count.get(room - size, 0) + 1
+        yield length - room
+
+
+def test_sum_of_squares_against_all_counts():
+    draw = random.Random(4)
+    for _ in range(20):
+        sizes = [draw.randrange(1, 25) for _ in range(60)]
+        packer = packing.SumOfSquares(24)
+        assert [packer.place(size)[1] for size in sizes] == list(packed_by_hand(sizes, 24))
+
+
 def test_sum_of_squares_wastes_little():
     draw = random.Random(9)
     sizes = sorted((draw.randrange(1, 1025) for _ in range(3000)), reverse=True)
