@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -67,6 +68,36 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+PROSE = "<p>" + "Some words, more words, and then. " * 9 + "</p>"
+COMMENT = "<p>" + "I read this twice, and then again, well. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<main><h1>Head</h1>{prose}<div class='comment-list'>{comment}{comment}</div></main>",
+    "<article><h1>Head</h1>{prose}<section id='comments-area'><h2>Replies</h2>{comment}</section></article>",
+    "<main><h1>Head</h1>{prose}<div class='right-sidebar'>{comment}</div></main>",
+    "<body><h1>Head</h1>{prose}<div class='site-footer'>{comment}</div></body>",
+    "<main class='has-sidebar'><div class='layout right-sidebar'><h1>Head</h1>{prose}</div></main>",
+    "<main><h1>Head</h1>{prose}<ol class='comment-list'><li><article class='comment-body'>{comment}</article></li></ol></main>",
+    "<div class='content-with-sidebar'><h1>Head</h1>{prose}</div><div id='footer-links'>{comment}</div>",
+])
+def test_comments_and_sidebars_are_left_out(page):
+    text = html_text.main_text(page.format(prose=PROSE * 4, comment=COMMENT))
+    assert text.split("\n") == ["Head", *[PROSE[3:-4].strip()] * 4]
+
+
+def test_headings_keep_their_names():
+    page = f"<article><h1>Head</h1>{PROSE}<h2 id='cookie-policy'>On cookies</h2>{PROSE}</article>"
+    assert html_text.main_text(page).split("\n")[2] == "On cookies"
+
+
+@pytest.mark.parametrize("tag", ["div", "font", "p", "li", "td", "a", "article"])
+def test_unclosed_tags_take_linear_time(tag):
+    started = time.process_time()
+    html_text.main_text(f"<{tag}>word " * 100_000)
+    assert time.process_time() - started < 20
+
+
 def test_unmarked_page_keeps_running_text():
     prose = "<div><div><p>" + "</p><p>".join(["Some sentences, with commas, that run on. And on."] * 6) + "</p></div></div>"
     menu = "<ul>" + "".join(f"<li><a href=/{i}>Item</a></li>" for i in range(20)) + "</ul>"
