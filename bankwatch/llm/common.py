@@ -20,6 +20,33 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """What tells documents apart: the id, missing ones last, and two hashes of the text.
+
+    Keys can be compared and ordered like ids. Only rows with the same id and
+    the same text share one.
+    """
+    text = whole_text(text_column)
+    return F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
+                    F.xxhash64(text).alias("text"), F.xxhash64(F.lit(1), text).alias("text2"))
+
+
+def keep_rows(docs: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """The documents that ``found`` keeps, one for each key.
+
+    ``found`` has a row with ``key`` and ``kept`` for each document. Of rows
+    that share a key, one stays if any of them is to be kept.
+    """
+    keys = frozen(found.groupBy(key).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("_rows"))
+                  .where("not kept or _rows > 1"))
+    left = docs.join(small_side(keys.where("not kept").select(key)), key, "left_anti")
+    repeated = keys.where("kept").select(key)
+    if repeated.isEmpty():
+        return left
+    repeated = small_side(repeated)
+    return left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """The same rows, written once to the cluster's checkpoint folder and read from there.
 
@@ -43,12 +70,15 @@ def running_totals(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
     by ``order``, each partition is summed up, and the partitions' sums (one
     row per partition) become the starting values, so no task sees more than
     its own range. Pass narrow rows: they are written to the checkpoint folder.
-    Ties in ``order`` are broken by the other columns.
+    Ties in ``order`` are broken by the other columns, then in any way.
     """
     if not order:
         raise ValueError("order needs at least one column")
     keys = [F.col(c).asc_nulls_last() for c in order]
-    ranged = frozen(rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
+    # A number of its own lets even rows that are equal throughout go to different partitions.
+    apart = [*keys, *[F.col(c).asc_nulls_last() for c in rows.columns if c not in order], F.col("_row")]
+    ranged = frozen(rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*apart)
+                    .withColumn("_range", F.spark_partition_id()))
     sums = ranged.groupBy("_range").agg(F.sum(amount).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -57,11 +87,10 @@ def running_totals(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_place"),
         F.sum("_sum").over(everything).alias("total"))
-    ties = [F.col(c).asc_nulls_last() for c in rows.columns if c not in order]
-    inside = Window.partitionBy("_range").orderBy(*keys, *ties)
+    inside = Window.partitionBy("_range").orderBy(*apart)
     so_far = inside.rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: always small enough to broadcast.
     return (ranged.join(F.broadcast(starts), "_range")
             .withColumn("before", F.col("_before") + F.coalesce(F.sum(amount).over(so_far), F.lit(0)))
             .withColumn("place", F.col("_place") + F.row_number().over(inside) - 1)
-            .drop("_range", "_before", "_place"))
+            .drop("_range", "_before", "_place", "_row"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankwatch.llm.common import SPACES, frozen, small_side, whole_text
+from bankwatch.llm.common import SPACES, frozen, keep_rows, row_key, small_side, whole_text
 
 MARK_BITS = 48
 # Fingerprints that one owner compares at a time, on average.
@@ -110,30 +110,33 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when they are identical after each run of ASCII white space
-    becomes one space; a null text counts as empty. Of equal texts the smallest
-    id stays. Rows repeated under one id count as copies and share that id's
-    decision; rows without an id stay only if no equal text has one. No
+    becomes one space; a null text counts as empty. Of equal texts the row with
+    the smallest id stays; of several with that id, any one. Rows without an id
+    come last, so one of them stays only if no equal text has an id. No
     documents give no rows. Other columns are ignored.
     """
     rows = frozen(docs.select(F.col(id_column), normalised(text_column).alias("_text")).select(
-        F.col(id_column), F.spark_partition_id().alias("part"),
+        F.col(id_column), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("_row"),
         F.shiftrightunsigned(F.xxhash64("_text"), 64 - MARK_BITS).alias("mark"),
         F.sha2("_text", 256).alias("text_sha256")))
     suspects = small_side(frozen(copied_marks(rows.select("part", "mark"))))
-    texts = (docs.select(F.col(id_column).alias("_id"), normalised(text_column).alias("_text"))
+    texts = (docs.select(normalised(text_column).alias("_text"))
              .withColumn("mark", F.shiftrightunsigned(F.xxhash64("_text"), 64 - MARK_BITS))
              .join(suspects, "mark", "left_semi"))
     # Grouping by the text itself compares the bytes; copies merge before the shuffle.
-    groups = (texts.groupBy("_text").agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .where("group_size > 1")
-              .select(F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    keep = F.when(F.col("group_size").isNull(), F.col(id_column)).otherwise(F.col("keep_id"))
-    return rows.join(groups, "text_sha256", "left").select(
-        F.col(id_column), keep.alias("keep_id"),
+    groups = (texts.groupBy("_text").agg(F.count(F.lit(1)).alias("group_size"))
+              .where("group_size > 1").select(F.sha2("_text", 256).alias("text_sha256"), "group_size"))
+    first = (rows.join(suspects, "mark", "left_semi").groupBy("text_sha256")
+             .agg(F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("id"), "_row")).alias("_first")))
+    copied = frozen(groups.join(first, "text_sha256"))
+    alone = F.col("group_size").isNull()
+    return rows.join(copied, "text_sha256", "left").select(
+        F.col(id_column), F.when(alone, F.col(id_column)).otherwise(F.col("_first.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col(id_column).eqNullSafe(keep).alias("kept"), "text_sha256")
+        (alone | (F.col("_row") == F.col("_first._row"))).alias("kept"), "text_sha256")
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``."""
-    return docs.join(small_side(frozen(dropped.select(id_column).distinct())), id_column, "left_anti").select(*docs.columns)
+def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts, chosen as in ``find_exact_copies``."""
+    keyed = docs.withColumn("_key", row_key(id_column, text_column))
+    return keep_rows(keyed, find_exact_copies(keyed, "_key", text_column), "_key").select(*docs.columns)

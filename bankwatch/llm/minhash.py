@@ -15,7 +15,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankwatch.llm.common import SPACES, frozen, whole_text
+from bankwatch.llm.common import SPACES, frozen, row_key, small_side, whole_text
 
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
@@ -90,23 +90,20 @@ def likeness(left: Column, right: Column) -> Column:
             .otherwise(F.greatest(F.lit(0.0), (equal - chance) / (1 - chance))))
 
 
-def _neighbours(rows: DataFrame, id_column: str) -> DataFrame:
-    """``rows`` with the next row's id and codes and the previous row's id and length, in a circle by id."""
-    ranged = frozen(rows.repartitionByRange(F.col(id_column).asc()).withColumn("_range", F.spark_partition_id()))
-    ends = ranged.groupBy("_range").agg(
-        F.min_by(F.struct(id_column, "codes"), id_column).alias("_low"),
-        F.max_by(F.struct(id_column, "n_chars"), id_column).alias("_high"))
+def _with_next(rows: DataFrame) -> DataFrame:
+    """``rows`` with the key and codes of the next row in order of key; after the last comes the first."""
+    order = [F.col(f"key.{c}") for c in ("no_id", "id", "text", "text2")]
+    ranged = frozen(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    after = F.struct("key", "codes")
     # One row per partition of the sort.
-    order = Window.orderBy("_range")
-    around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.select("_range", F.coalesce(F.lead("_low").over(order), F.first("_low").over(around)).alias("_after"),
-                       F.coalesce(F.lag("_high").over(order), F.last("_high").over(around)).alias("_before"))
-    inside = Window.partitionBy("_range").orderBy(id_column)
-    after = F.coalesce(F.lead(F.struct(id_column, "codes")).over(inside), F.col("_after"))
-    before = F.coalesce(F.lag(F.struct(id_column, "n_chars")).over(inside), F.col("_before"))
-    return ranged.join(F.broadcast(ends), "_range").select(
-        *rows.columns, after["codes"].alias("next_codes"), before[id_column].alias("previous"),
-        before["n_chars"].alias("previous_chars"))
+    lows = ranged.groupBy("_range").agg(F.min_by(after, "key").alias("_low"))
+    around = Window.orderBy("_range")
+    everything = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lows = lows.select("_range", F.coalesce(F.lead("_low").over(around), F.first("_low").over(everything)).alias("_after"))
+    inside = Window.partitionBy("_range").orderBy("key")
+    following = F.coalesce(F.lead(after).over(inside), F.col("_after"))
+    return ranged.join(F.broadcast(lows), "_range").select(
+        *rows.columns, following["key"].alias("next_key"), following["codes"].alias("next_codes"))
 
 
 def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -126,22 +123,30 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     The edited text has the last half of its code points replaced by as many
     from the start of the next document in order of id (after the last, the
-    first). Columns: id, ``n_chars``, ``edited_text``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited``, ``near_next``. Ids are distinct
-    and not null; rows without an id are left out.
+    first). Rows without an id come last; rows with the same id are in an order
+    that depends on their texts only. Columns: id, ``n_chars``, ``edited_text``,
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next``.
+    Repeated rows each get a row; no documents give none.
     """
-    known = docs.where(F.col(id_column).isNotNull()).select(id_column, whole_text(text_column).alias("_text"))
-    marked = frozen(_neighbours(fingerprint_documents(known, id_column, "_text"), id_column))
-    # The next document sends only as much of its start as the edit needs.
-    wanted = marked.select(id_column, "previous", F.floor(F.col("previous_chars") / 2).cast("int").alias("_half"))
-    sent = known.join(wanted, id_column).select(
-        F.col("previous").alias(id_column), F.substring("_text", F.lit(1), F.col("_half")).alias("_start"))
-    # The whole texts are shuffled once: both joins read the same exchange.
-    length = F.length("_text")
-    own = F.substring("_text", F.lit(1), length - F.floor(length / 2).cast("int"))
-    edited = known.join(sent, id_column).select(id_column, F.concat(own, "_start").alias("edited_text"))
-    coded = with_codes(edited, F.col("edited_text"), "edited_codes")
-    return coded.join(marked, id_column).select(
-        id_column, "n_chars", "edited_text", "fingerprint", packed(F.col("edited_codes")).alias("edited_fingerprint"),
+    texts = docs.select(row_key(id_column, text_column).alias("key"), whole_text(text_column).alias("_text"))
+    coded = with_codes(texts, F.col("_text"), "codes").select(
+        "key", F.length("_text").cast("long").alias("n_chars"), F.col("codes").cast("array<smallint>").alias("codes"))
+    # Written before the sort, which would otherwise compute the codes twice.
+    marked = frozen(_with_next(frozen(coded)))
+    repeated = frozen(marked.groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.isEmpty():
+        some = small_side(repeated)
+        texts = texts.join(some, "key", "left_anti").unionByName(texts.join(some, "key", "left_semi").dropDuplicates(["key"]))
+    # A text is looked up twice by its key, in one exchange: as the next document, which sends as much
+    # of its start as the edit needs, and as the document itself.
+    starts = texts.join(marked.withColumnsRenamed({"key": "_owner", "next_key": "key"}), "key").select(
+        F.col("_owner").alias("key"), "n_chars", "codes", "next_codes",
+        F.substring("_text", F.lit(1), F.floor(F.col("n_chars") / 2).cast("int")).alias("_start"))
+    own = F.substring("_text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
+    edited = texts.join(starts, "key").select(
+        F.col("key.id").alias(id_column), "n_chars", "codes", "next_codes", F.concat(own, "_start").alias("edited_text"))
+    return with_codes(edited, F.col("edited_text"), "edited_codes").select(
+        id_column, "n_chars", "edited_text", packed(F.col("codes")).alias("fingerprint"),
+        packed(F.col("edited_codes")).alias("edited_fingerprint"),
         likeness(F.col("codes"), F.col("edited_codes")).alias("near_edited"),
         likeness(F.col("codes"), F.col("next_codes")).alias("near_next"))

@@ -112,13 +112,14 @@ def build_conversations(messages: DataFrame, thread_column: str = "conv_id", tur
     (the turn it answers, or null), ``depth`` (replies before it) and
     ``position`` (0, 1, ... by depth, then turn). Rows repeated exactly count
     once. A missing turn sorts first, null text is empty, and a message whose
-    quotes are found nowhere opens a conversation of its own. No messages give
+    quotes are found nowhere opens a conversation of its own, as does every
+    message without a thread. No messages give
     no rows. Input columns with the names of new ones are replaced.
     """
     new = ["first_turn", "reply_to", "depth", "position"]
     kept = [c for c in messages.columns if c not in new]
     rows = messages.select(*kept).dropDuplicates().withColumns({
-        "_thread": F.coalesce(F.col(thread_column).cast("string"), F.lit("")),
+        "_thread": F.coalesce(F.concat(F.lit("="), F.col(thread_column).cast("string")), F.xxhash64(*kept).cast("string")),
         "_message": F.struct(F.coalesce(F.col(turn_column).cast("long"), F.lit(-1)).alias("turn"),
                              F.xxhash64(*kept).alias("hash"))})
     texts = rows.select(F.col("_thread").alias("thread"), F.col("_message").alias("message"),

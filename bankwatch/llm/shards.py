@@ -11,6 +11,13 @@ from bankwatch.llm.common import running_totals, whole_text
 RECORD_BYTES = 8
 
 
+def cut(placed: DataFrame, shards: int) -> DataFrame:
+    """Rows with ``before, size, total`` and the ``shard`` that their middle byte falls into."""
+    # As decimals, since bytes times shards can exceed a long.
+    middle = F.expr(f"(cast(2 * before + size as decimal(38, 0)) * {int(shards)}) div (2 * total)")
+    return placed.withColumn("shard", F.least(middle, F.lit(shards - 1)).cast("int"))
+
+
 def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``size``, ``text_crc32``, ``shard``, ``slot``.
 
@@ -24,8 +31,7 @@ def assign_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_
     rows = docs.select(F.col(id_column), (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"))
     placed = running_totals(rows, [id_column], "size")
-    middle = F.expr(f"((2 * before + size) * {int(shards)}) div (2 * total)")
-    dealt = placed.withColumn("shard", F.least(middle, F.lit(shards - 1)).cast("int"))
+    dealt = cut(placed, shards)
     first = dealt.groupBy("shard").agg(F.min("place").alias("_first"))
     # One row per shard.
     return dealt.join(F.broadcast(first), "shard").select(

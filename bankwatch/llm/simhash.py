@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankwatch.llm.common import frozen, whole_text
+from bankwatch.llm.common import frozen, keep_rows, row_key, whole_text
 from bankwatch.operators.graph import connected_components
 
 SEED = 42
@@ -202,3 +202,15 @@ def find_near_copies(docs: DataFrame, words_per_shingle: int = 3, distance: int
     found = named.join(names, "label").select("fingerprint", "component_id")
     return rows.join(found, "fingerprint").select(
         F.col(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, words_per_shingle: int = 3, distance: int = 2,
+                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each group that ``find_near_copies`` finds: the one with the smallest id.
+
+    Rows without an id stay only if no near copy has one. Of rows with the same
+    id and text one stays.
+    """
+    keyed = docs.withColumn("_key", row_key(id_column, text_column))
+    found = find_near_copies(keyed, words_per_shingle, distance, "_key", text_column)
+    return keep_rows(keyed, found.withColumn("kept", F.col("_key") == F.col("component_id")), "_key").select(*docs.columns)

@@ -35,14 +35,34 @@ def test_exact_copies_of_odd_rows(odd_docs, no_docs):
     for r in found:
         ids = digest[r.text_sha256]
         keep = min((i for i in ids if i is not None), default=None)
-        assert (r.keep_id, r.group_size, r.kept) == (keep, len(ids), r.doc_id == keep)
+        assert (r.keep_id, r.group_size) == (keep, len(ids)) and (not r.kept or r.doc_id == keep)
+    assert sorted(r.text_sha256 for r in found if r.kept) == sorted(digest)
     assert exact_dedup.find_exact_copies(no_docs).count() == 0
 
 
-def test_without_ids_keeps_the_rest(odd_docs):
-    kept = exact_dedup.without_ids(odd_docs, odd_docs.where("doc_id < 7"))
-    assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 7, 8, 9, 10, 10, 11]
+REPEATED = [(1, "a b", "x"), (1, "a b", "x"), (2, "a  b", "y"), (2, "c", "y"), (None, "c", "y"), (None, "d", "z"),
+            (None, "d", "z"), (3, "e", None), (4, None, None), (5, "", None), (5, "f", "z")]
+
+
+def test_one_row_of_equal_texts_stays(make_docs):
+    docs = make_docs(REPEATED)
+    kept = exact_dedup.drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == [
+        ("1", "a b"), ("2", "c"), ("3", "e"), ("4", ""), ("5", "f"), ("None", "d")]
+    flags = [(r.text_sha256, r.kept) for r in exact_dedup.find_exact_copies(docs).collect()]
+    assert len(flags) == len(REPEATED) and sum(k for _, k in flags) == len(dict(flags)) == 6
+
+
+def test_one_row_of_each_near_group_stays(make_docs):
+    long = " ".join(f"w{i % 97}x{i % 89}" for i in range(3000))
+    docs = make_docs([*REPEATED, (8, long, "x"), (7, long + " end", "x"), (None, long, "x"), (7, long + " end", "x")])
+    groups = {}
+    for r in docs.collect():
+        groups.setdefault(plain_simhash(r.text, 3), []).append((r.doc_id is None, r.doc_id, r.text))
+    kept = sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in simhash.drop_near_copies(docs).collect())
+    near = [m for m in groups if bin(m ^ plain_simhash(long, 3)).count("1") <= 2]
+    assert len(kept) == len(groups) - len(near) + 1 and (False, 7, long + " end") in kept
 
 
 def plain_simhash(text, n):

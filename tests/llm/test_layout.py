@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bankwatch.llm import common, mixing, packing, quotes, shards
@@ -174,3 +175,17 @@ def test_quotes_link_to_the_latest_message_that_holds_them(spark):
         (11, "x\nB\n> Yes\nD\ny"), (12, "> B\n> D\n> y\nLast.")]
     found = quotes.replies(spark.createDataFrame(rows, "message int, text string").selectExpr("'t' thread", "message", "text"))
     assert {r.message: r.parent for r in found.collect()} == {2: 1, 3: 0, 6: 5, 8: 1, 9: 0, 10: 1, 11: 5, 12: 11}
+
+
+def test_messages_without_a_thread_stay_apart(spark):
+    # Invented mails.
+    rows = [(None, 0, "Shall we meet?"), (None, 1, "> Shall we meet?\nYes."), ("", 0, "Hello"), ("", 1, "> Hello\nHi")]
+    found = quotes.build_conversations(spark.createDataFrame(rows, "conv_id string, turn int, text string")).collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in found} == {(None, 0): None, (None, 1): None, ("", 0): None, ("", 1): 0}
+
+
+def test_shards_of_huge_tables(spark):
+    # Sizes whose product with the number of shards exceeds a long.
+    rows = spark.range(4).selectExpr("id", "id as size").withColumn("size", F.lit(25_000_000_000_000).cast("long"))
+    placed = common.running_totals(rows, ["id"], "size")
+    assert [r.shard for r in shards.cut(placed, 200_000).orderBy("id").collect()] == [25_000, 75_000, 125_000, 175_000]

@@ -186,3 +186,13 @@ def test_fingerprints_estimate_similarity(make_docs, odd_docs, no_docs):
     found = {r.doc_id: r.fingerprint for r in minhash.fingerprint_documents(odd_docs).collect()}
     assert found[5] == found[6] == found[10] != found[4] and found[1] == found[2] == found[3] == ""
     assert minhash.compare_with_edits(no_docs).count() == 0
+
+
+def test_every_row_is_edited_with_the_next(make_docs, odd_docs):
+    rows = [(2, "cc dd", "a"), (1, "aa", "a"), (1, "aa", "a"), (None, "x y z", "a"), (None, None, "a"), (1, "bbbb", "a")]
+    found = minhash.compare_with_edits(make_docs(rows)).collect()
+    # The order of the two texts of id 1, and of the two rows without an id, is not promised.
+    own = {(2, 5, "cc "), (1, 2, "a"), (1, 4, "bb"), (None, 5, "x y"), (None, 0, "")}
+    assert sorted(r.n_chars for r in found) == [0, 2, 2, 4, 5, 5]
+    assert {(r.doc_id, r.n_chars, r.edited_text[:r.n_chars - r.n_chars // 2]) for r in found} == own
+    assert minhash.compare_with_edits(odd_docs).count() == odd_docs.count()
