@@ -8,7 +8,6 @@ cluster's checkpoint folder before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankwatch.llm import exact_dedup, mixing, packing, queries, simhash, toxicity
 from bankwatch.session import fresh_work_dir
@@ -16,19 +15,17 @@ from bankwatch.session import fresh_work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir, docs))
-    return exact_dedup.without_ids(docs, scored.where("predicted = 1"))
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text."""
-    return exact_dedup.without_ids(docs, exact_dedup.find_exact_copies(docs).where("not kept"))
+    return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with nearly the same shingles."""
-    found = simhash.find_near_copies(docs, words_per_shingle=3, distance=2)
-    return exact_dedup.without_ids(docs, found.where(F.col("doc_id") != F.col("component_id")))
+    return simhash.drop_near_copies(docs, words_per_shingle=3, distance=2)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
