@@ -294,6 +294,50 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
     return closed.select(*cols).unionByName(merged.select(*cols))
 
 
+def insert_late_snapshot(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
+                         as_of: _dt.date, next_day: _dt.date) -> DataFrame:
+    """The history as if the prepared snapshot of ``as_of`` had been applied in its turn.
+
+    ``next_day`` is the first snapshot day after ``as_of`` that the history
+    already holds. A version's start says what was seen on that day, so a key's
+    versions are a short list of sightings. Only keys that the late snapshot
+    shows otherwise than the history does get two more: what it shows, and what
+    the next snapshot showed. Their versions are then drawn anew from the
+    sightings; all other keys keep theirs. Applying a snapshot again changes
+    nothing. A first version has to start on the day the key was seen.
+    """
+    if spec.start_from_create:
+        raise ValueError(f"the first {spec.entity} version starts when the key was created, not when it was seen")
+    key, values = spec.key, F.struct(*spec.values)
+    shown = F.when(F.col("deleted_flg") == LIVE, values)
+
+    def on(day: _dt.date) -> DataFrame:
+        return history.where((F.col("start_dt") <= F.lit(day)) & (F.col("end_dt") >= F.lit(day)))
+
+    def tracked(seen: str) -> Column:
+        return F.when(F.col(seen).isNotNull(), F.struct(*[F.col(seen)[c].alias(c) for c in spec.tracked]))
+
+    touched = (on(as_of).select(key, shown.alias("_before"))
+               .join(snapshot.select(key, values.alias("_seen")), key, "full_outer")
+               .where(~tracked("_before").eqNullSafe(tracked("_seen"))).select(key, "_seen"))
+    versions = history.where(F.col("start_dt") != F.lit(as_of)).join(touched.select(key), key, "left_semi").select(
+        key, F.col("start_dt").alias("_day"), shown.alias("_seen"))
+    late = touched.select(key, F.lit(as_of).alias("_day"), "_seen")
+    following = (touched.select(key).join(on(next_day).select(key, "start_dt", shown.alias("_seen")), key, "left")
+                 .where(F.col("start_dt").isNull() | (F.col("start_dt") < F.lit(next_day)))
+                 .select(key, F.lit(next_day).alias("_day"), "_seen"))
+    in_time = Window.partitionBy(key).orderBy("_day")
+    sightings = versions.unionByName(late).unionByName(following).withColumn("_t", tracked("_seen"))
+    changes = sightings.withColumn("_last", F.lag("_t").over(in_time)).where(~F.col("_t").eqNullSafe(F.col("_last")))
+    drawn = changes.select(
+        key, F.last("_seen", ignorenulls=True).over(in_time).alias("_v"), F.col("_day").alias("start_dt"),
+        F.coalesce(F.date_sub(F.lead("_day").over(in_time), 1), F.lit(OPEN_END)).alias("end_dt"),
+        F.when(F.col("_seen").isNull(), DELETED).otherwise(LIVE).alias("deleted_flg"))
+    cols = history_columns(spec)
+    return history.join(touched.select(key), key, "left_anti").select(*cols).unionByName(
+        drawn.select(key, "_v.*", "start_dt", "end_dt", "deleted_flg").select(*cols))
+
+
 def live_rows(history: DataFrame) -> DataFrame:
     """Open versions that are not tombstones."""
     return history.where((F.col("end_dt") == F.lit(OPEN_END)) & (F.col("deleted_flg") == LIVE))

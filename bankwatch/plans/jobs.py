@@ -563,3 +563,12 @@ def report_restatement_audit(spark: SparkSession, tables_dir: str, first: _dt.da
     """
     restated = reports.report_rows(_labelled(spark, tables_dir), F.to_date("trans_date"))
     return investigation.report_restatement_audit(warehouse_replay_all_days(spark, tables_dir), restated, first, last)
+
+
+def restate_fraud_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole mart once every past report knows of all that was loaded after it."""
+    feeds = _feeds(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "restate")
+    wh.run_until(TableLanding(feeds), TableSource(feeds))
+    wh.restate_mart()
+    return wh.mart()

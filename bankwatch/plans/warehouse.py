@@ -15,6 +15,9 @@ Layout under the warehouse root (all Parquet):
   replaced as a whole, also by an empty report.
 * ``failed_files/file_name=.../`` - feed files rejected as a whole.
 * ``archive/file_name=.../`` - the files each run consumed.
+* ``retired/file_name=.../`` - consumed files that have left the landing folder.
+* ``meta/revisions/`` - corrected versions of a history, which replace the
+  version of the same day: ``dim_<entity>/as_of=YYYY-MM-DD.<number>/``.
 * ``meta/watermarks/as_of=YYYY-MM-DD/`` - load watermarks, written last.
 
 Every step of ``run_day`` can be repeated: histories and mart partitions are
@@ -26,6 +29,7 @@ resumed by running the same day again.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
@@ -43,12 +47,15 @@ from bankwatch.operators.scd2 import (
     SPECS,
     DimensionSpec,
     history_columns,
+    insert_late_snapshot,
     merge_snapshot,
     prepare_snapshots,
 )
-from bankwatch.plans.reports import last_rows_before, report_for_day
-from bankwatch.plans.state import FeedTables, WarehouseState
+from bankwatch.operators.rules import report_rows
 from bankwatch.functions.scalars import file_date
+from bankwatch.plans.reports import labelled_all, last_rows_before, report_for_day
+from bankwatch.plans.state import FeedTables, WarehouseState
+from bankwatch.session import fresh_work_dir
 from bankwatch.sources.transactions import UnusableFiles
 from bankwatch.sources import snapshots as snapshot_src
 from bankwatch.sources.blacklist import ingest_blacklist_files
@@ -97,6 +104,7 @@ MART_DDL = ("event_dt timestamp_ntz, passport string, fio string, phone string,
 # the number of the run that wrote them: late files are loaded out of date order.
 WATERMARK_DDL = ("schema_name string, table_name string, max_update_dt date, version_dt date, "
                  "run_no bigint, as_of date")
+REVISION_DDL = "table_name string, version_dt date, revision bigint, merged_dt date"
 
 
 class Landing(Protocol):
@@ -240,8 +248,15 @@ class Warehouse:
         as_of = versions.get(DIM_TABLES[entity]) or INITIAL_WATERMARK
         if as_of == INITIAL_WATERMARK:
             return self.spark.createDataFrame([], HISTORY_DDL[entity])
+        revision = self._revisions(entity).where(F.col("version_dt") == F.lit(as_of)).agg(F.max("revision")).first()[0]
         # A version that a watermark names must exist: read as empty, it would lose every key's past.
-        return self.spark.read.schema(HISTORY_DDL[entity]).parquet(self.path(f"dim_{entity}", f"as_of={as_of.isoformat()}"))
+        return self.spark.read.schema(HISTORY_DDL[entity]).parquet(self._version_path(entity, as_of, revision))
+
+    def _version_path(self, entity: str, as_of: _dt.date, revision: int | None) -> str:
+        return self.path(f"dim_{entity}", f"as_of={as_of.isoformat()}{f'.{revision}' if revision else ''}")
+
+    def _revisions(self, entity: str) -> DataFrame:
+        return self._read(REVISION_DDL, "meta", "revisions").where(F.col("table_name") == DIM_TABLES[entity])
 
     def transactions(self) -> DataFrame:
         return self._read(FACT_DDL, "fact_transactions")
@@ -267,12 +282,12 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def _write_history(self, entity: str, hist: DataFrame, day: _dt.date) -> None:
+    def _write_history(self, entity: str, hist: DataFrame, day: _dt.date, revision: int | None = None) -> None:
         spec = SPECS[entity]
         (hist.select(*history_columns(spec))
          .repartition(spec.key)
          .write.mode("overwrite")
-         .parquet(self.path(f"dim_{entity}", f"as_of={day.isoformat()}")))
+         .parquet(self._version_path(entity, day, revision)))
 
     def accumulate_report(self, report: DataFrame, day: _dt.date) -> None:
         """Replace the mart's ``report_dt = day`` partition with ``report``."""
@@ -506,12 +521,96 @@ class Warehouse:
         self._write_watermarks({"dim_terminals": day}, versions, day)
         return outcome
 
+    def snapshot_days(self, entity: str) -> list[_dt.date]:
+        """The days whose snapshots the current history holds, late ones included."""
+        marks = self._read(WATERMARK_DDL, "meta", "watermarks").where(
+            (F.col("table_name") == DIM_TABLES[entity]) & (F.col("version_dt") > F.lit(INITIAL_WATERMARK)))
+        # One row per loaded day.
+        days = marks.select("version_dt").union(self._revisions(entity).select("merged_dt")).distinct().collect()
+        return sorted(r[0] for r in days)
+
+    def merge_late_terminal_file(self, raw: DataFrame, name: str, day: _dt.date) -> str:
+        """Merge a terminal snapshot that landed after its successors at its own date.
+
+        The corrected history is written beside the current version and then
+        takes its place; watermarks stay as they are. Returns ``merged``,
+        ``empty``, or ``failed`` for a file that fails validation, which leaves
+        the history untouched. Merging a file again changes nothing.
+        """
+        later = [d for d in self.snapshot_days("terminal") if d > day]
+        if not later:
+            raise ValueError(f"{name} is not late: no later snapshot has been applied")
+        good, failures = check_terminal_files(raw)
+        if not failures.isEmpty():
+            failures.write.mode("overwrite").parquet(self.path("failed_files", f"file_name={name}"))
+            return "failed"
+        if good.isEmpty():
+            return "empty"
+        spec, version = SPECS["terminal"], self.versions()["dim_terminals"]
+        snapshot = prepare_snapshots(good, spec).drop("snapshot_dt")
+        corrected = insert_late_snapshot(self.history("terminal"), snapshot, spec, day, later[0])
+        number = 1 + (self._revisions("terminal").agg(F.max("revision")).first()[0] or 0)
+        self._write_history("terminal", corrected, version, number)
+        self.spark.createDataFrame([("dim_terminals", version, number, day)], REVISION_DDL).coalesce(1).write.mode(
+            "append").parquet(self.path("meta", "revisions"))
+        self.archive({"terminals": name}, day)
+        return "merged"
+
+    def merge_skipped_terminal_files(self, landing: Landing) -> dict[str, str]:
+        """Merge every terminal file that was skipped because a later one had been applied."""
+        skipped = self._read("file_dt date, file_name string", "skipped_snapshots").orderBy("file_dt").collect()
+        return {r["file_name"]: self.merge_late_terminal_file(landing.terminal_rows(r["file_name"]), r["file_name"], r["file_dt"])
+                for r in skipped}
+
     def archive(self, files: dict, day: _dt.date) -> None:
+        """Note files as consumed: what they hold is stored, so they may leave the landing folder."""
         for feed, name in files.items():
             manifest = self.spark.createDataFrame(
                 [(feed, day)], "feed string, load_dt date")
             manifest.write.mode("overwrite").parquet(self.path("archive", f"file_name={name}"))
 
+    def retire_files(self, landing: Landing, move: Callable[[str, str], None]) -> DataFrame:
+        """Have every consumed file that is still landed moved to the archive under a new name.
+
+        ``move(name, new_name)`` belongs to whoever owns the landing folder;
+        the warehouse itself never moves or removes a landed file. Returns
+        ``file_name, feed, archived_as`` of all files retired so far. A run
+        that stopped half-way is finished by the next one.
+        """
+        consumed = self._read("feed string, load_dt date, file_name string", "archive")
+        landed = landing.listing().select("file_name")
+        # A few files a day.
+        for r in consumed.join(landed, "file_name", "left_semi").orderBy("load_dt", "file_name").collect():
+            new_name = f"{r['file_name']}.backup"
+            move(r["file_name"], new_name)
+            self.spark.createDataFrame([(r["feed"], new_name)], "feed string, archived_as string").write.mode(
+                "overwrite").parquet(self.path("retired", f"file_name={r['file_name']}"))
+        return self._read("feed string, archived_as string, file_name string", "retired").select(
+            "file_name", "feed", "archived_as")
+
+    def restate_mart(self, days: Collection[_dt.date] | None = None) -> list[_dt.date]:
+        """Bring past reports up to date with everything loaded since; returns the days that were rewritten.
+
+        All reported days, or the given ones, are reported again in one pass
+        over the stored state. Only days whose rows differ are replaced.
+        """
+        state, reported = self.state(), F.col("report_dt")
+        stored = self.mart() if days is None else self.mart().where(reported.isin(list(days)))
+        if days is None:
+            days = [r[0] for r in self._read("feed string, load_dt date, file_name string", "archive")
+                    .where("feed = 'transactions'").select("load_dt").distinct().collect()]  # one row per day
+        fresh = report_rows(labelled_all(state), F.to_date("trans_date")).where(reported.isin(list(days)))
+        work = f"{fresh_work_dir(self.spark, 'restated')}/mart"
+        fresh.write.partitionBy("report_dt").parquet(work)
+        fresh = self.spark.read.schema(MART_DDL).parquet(work)
+        columns = [c.split(" ")[0] for c in MART_DDL.split(", ")]
+        counts = [df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")) for df in (stored, fresh)]
+        changed = counts[0].exceptAll(counts[1]).union(counts[1].exceptAll(counts[0])).select("report_dt").distinct()
+        rewritten = sorted(r[0] for r in changed.collect())
+        for day in rewritten:
+            self.accumulate_report(fresh.where(reported == F.lit(day)), day)
+        return rewritten
+
     def run_until(self, landing: Landing, source: SourceSystem,
                   last_day: _dt.date | None = None) -> list[DayResult]:
         """Run day after day while files are pending (up to ``last_day``)."""
@@ -525,6 +624,27 @@ class Warehouse:
                 return done
             done.append(self.run_day(landing, source, day))
 
+    def run_complete_days(self, landing: Landing, source: SourceSystem, first_day: _dt.date,
+                          closed_days: Collection[_dt.date] = ()) -> list[DayResult]:
+        """Run the days that are due, in order, and stop before the first whose files have not all landed.
+
+        The first day due is the one after the last that was run, or
+        ``first_day`` in an empty warehouse. Files may land in any order: a
+        missing one holds back its day and all later ones. Days on which no
+        files are sent have to be named in ``closed_days``.
+        """
+        self.bootstrap()
+        day = max(first_day, self.watermark_values()["fact_transactions"] + _dt.timedelta(days=1))
+        feeds = {feed for feed in WATERMARK_TABLES.values() if feed}
+        # One row per landed file of a day that is still due.
+        due = feed_file_dates(landing.listing()).where(F.col("file_dt") >= F.lit(day)).select("file_dt", "feed").collect()
+        done = []
+        while day in closed_days or {r["feed"] for r in due if r["file_dt"] == day} == feeds:
+            if day not in closed_days:
+                done.append(self.run_day(landing, source, day))
+            day += _dt.timedelta(days=1)
+        return done
+
 
 def accumulate_mart(mart_dir: str, report: DataFrame, day: _dt.date) -> None:
     """Replace the mart partition ``report_dt = day`` with the report's rows.
