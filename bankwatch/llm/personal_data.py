@@ -3,15 +3,17 @@
 Four patterns with fixed rules find e-mail addresses, IP addresses, payment
 cards and phone numbers. A linear-chain conditional random field over word
 shapes (which kinds of characters a word has, and how many digits and dots)
-learns from a small table of labelled lines how such data looks in its
-surroundings, and adds spans that the patterns miss. It is decoded by Viterbi
-for all lines of a batch at once.
+learns from a small table of labelled lines how such data looks in other forms
+and in its surroundings, and adds spans that the patterns miss, if they can be
+what the field takes them for. It is decoded by Viterbi for all lines of a batch
+at once.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from ipaddress import ip_address
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankwatch.llm.common import whole_text
+from bankwatch.llm.personal_data_lines import LINES, labelled_lines
 
 KINDS = ["email", "ip", "card", "phone"]
-# Labelled lines that the field is trained on, at most, and words of a line that count.
-TRAINING_LINES = 600
-TRAINING_WORDS = 60
 # Characters decoded together.
 BATCH_CHARS = 2_000_000
 
@@ -67,15 +67,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 # Kinds of characters: white space, letter, digit, then the ones that shapes tell apart.
-_SPACE, _LETTER, _DIGIT, _OTHER = 0, 1, 2, 7
+_SPACE, _LETTER, _DIGIT, _DOT = 0, 1, 2, 4
+_MARKS = "@.+-:("
+_OTHER = 3 + len(_MARKS)
 _CHARACTER = np.full(129, _OTHER, np.uint8)
 _CHARACTER[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = _SPACE
 _CHARACTER[[*range(65, 91), *range(97, 123), 128]] = _LETTER
 _CHARACTER[48:58] = _DIGIT
-for _place, _mark in enumerate("@.+-"):
+for _place, _mark in enumerate(_MARKS):
     _CHARACTER[ord(_mark)] = 3 + _place
+_OCCURS = [k for k in range(1, _OTHER) if k not in (_DIGIT, _DOT)]
 _DIGIT_STEPS = np.array([0, 1, 2, 3, 4, 4, 4, 5, 5, 5, 5, 5, 6, 6, 6, 6, 6, 6, 6, 6, 7])
-SHAPES = 8 * 4 * 2 ** 4 + 1  # digits, dots, and whether letters, @, + or - occur; the last is a line's edge
+# Digits, dots, and which other kinds occur; the last is a line's edge.
+SHAPES = 8 * 4 * 2 ** len(_OCCURS) + 1
 
 
 @dataclass
@@ -97,9 +101,9 @@ def words_of(text: str) -> Words:
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return Words(start, end, start, start, start)
-    count = {k: np.add.reduceat((kind == k).astype(np.int32), start) for k in range(1, 7)}
-    shape = _DIGIT_STEPS[np.minimum(count[_DIGIT], 20)] * 4 + np.minimum(count[4], 3)
-    for k in (_LETTER, 3, 5, 6):
+    count = {k: np.add.reduceat((kind == k).astype(np.int32), start) for k in range(1, _OTHER)}
+    shape = _DIGIT_STEPS[np.minimum(count[_DIGIT], 20)] * 4 + np.minimum(count[_DOT], 3)
+    for k in _OCCURS:
         shape = shape * 2 + (count[k] > 0)
     line = np.cumsum(points == 10)[start]
     first = np.flatnonzero(np.diff(line, prepend=-1))
@@ -194,26 +198,24 @@ def learn_field(labelled: list[tuple[str, list[tuple[int, int, int]]]]) -> Shape
     return train_field(words, labels)
 
 
-def labelled_lines(docs: DataFrame, text_column: str = "text") -> list[tuple[str, list[tuple[int, int, int]]]]:
-    """A small labelled table for the field: lines of a few documents, with the patterns' spans.
+def default_field() -> ShapeField:
+    """The field that the library's own labelled lines give."""
+    return learn_field(labelled_lines(LINES, KINDS))
 
-    Takes up to ``TRAINING_LINES`` lines, half of them with a span, each cut to
-    ``TRAINING_WORDS`` words around the first span.
-    """
-    some = docs.where(whole_text(text_column).rlike(r"[@+0-9]")).select(whole_text(text_column)).limit(TRAINING_LINES)
-    with_spans, without = [], []
-    for row in some.toLocalIterator():
-        for line in row[0].split("\n"):
-            spans = pattern_spans(line)
-            words = [m.span() for m in re.finditer(r"\S+", line)]
-            hit = next((i for i, (_, end) in enumerate(words) if spans and end > spans[0][0]), 0)
-            near = words[max(0, hit - TRAINING_WORDS // 2):][:TRAINING_WORDS]
-            if near:
-                lo, hi = near[0][0], near[-1][1]
-                (with_spans if spans else without).append(
-                    (line[lo:hi], [(s - lo, k, e - lo) for s, k, e in spans if lo <= s and e <= hi]))
-    half = TRAINING_LINES // 2
-    return with_spans[:half] + without[:half]
+
+def _possible(kind: int, text: str) -> bool:
+    """Whether the text can be such data at all."""
+    digits = re.sub(r"[^0-9]", "", text)
+    if KINDS[kind] == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    if KINDS[kind] == "phone":
+        return 7 <= len(digits) <= 15 and not re.search(r"[^\W\d_]", text)
+    if KINDS[kind] == "ip":
+        try:
+            return bool(ip_address(text))
+        except ValueError:
+            return False
+    return re.search(r"\w(@|\(at\))\w", text) is not None
 
 
 def _added(text: str, words: Words, labels: np.ndarray, offsets: np.ndarray):
@@ -228,8 +230,10 @@ def _added(text: str, words: Words, labels: np.ndarray, offsets: np.ndarray):
         start, end = int(words.start[hit[lo]]), int(words.end[hit[hi - 1]])
         if core := re.search(r"[+(]?[^\W_](?:.*[^\W_])?", text[start:end], re.S):
             owner = int(np.searchsorted(offsets, start, "right")) - 1
-            start, end = start + core.start() - int(offsets[owner]), start + core.end() - int(offsets[owner])
-            yield owner, start, int(labels[hit[lo]]) - 1, end
+            kind = int(labels[hit[lo]]) - 1
+            if _possible(kind, core[0]):
+                start, end = start + core.start() - int(offsets[owner]), start + core.end() - int(offsets[owner])
+                yield owner, start, kind, end
 
 
 def all_spans(texts: list[str], field: ShapeField) -> list[list[tuple[int, int, int, bool]]]:

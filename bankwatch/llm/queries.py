@@ -81,9 +81,7 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where documents hold personal data: counts and a digest of the pattern matches, and all spans."""
-    docs = _table(spark, tables, "documents")
-    field = personal_data.learn_field(personal_data.labelled_lines(docs))
-    found = personal_data.find_personal_data(docs, field).withColumn("_base", F.filter("spans", lambda s: s["by_pattern"]))
+    found = personal_data.find_personal_data(_table(spark, tables, "documents"), personal_data.default_field()).withColumn("_base", F.filter("spans", lambda s: s["by_pattern"]))
 
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 from bankwatch.llm import html_text, minhash, personal_data, toxicity
@@ -196,3 +198,54 @@ def test_every_row_is_edited_with_the_next(make_docs, odd_docs):
     assert sorted(r.n_chars for r in found) == [0, 2, 2, 4, 5, 5]
     assert {(r.doc_id, r.n_chars, r.edited_text[:r.n_chars - r.n_chars // 2]) for r in found} == own
     assert minhash.compare_with_edits(odd_docs).count() == odd_docs.count()
+
+
+# Made-up lines, none of which the field has learned from.
+OTHER_LINES = """
+Send the scan to [email|clara@frontoffice] before noon.
+She uses [email|b.novak(at)studio.example] for orders.
+Backups report to [email|nightly@store-02] only.
+The camera sits at [ip|2001:db8:77::5] in the hall.
+Traffic from [ip|fd45:1:2:3::9] was dropped.
+They stored [card|4539.1488.0343.6467] in a note.
+My card [card|6011.1111.1111.1117] has expired.
+Please dial [phone|(0711) 5550-144] for the office.
+Her phone is [phone|0176-5550-123] since May.
+The shop has [phone|(312) 555-0198] on its sign.
+Ask for Tom under [phone|0800-555-0177] today.
+Born on 1987-11-02, moved here on 2001-03-15.
+The match ended 3:1 after a 1:0 at half-time.
+Box 1234.5678.1234.5678 is empty.
+ISBN 3-598-21508-8 was reprinted in 2004.
+Use vec(i) and mat(i.j) with care.
+Trains leave at 07:45:00 and 08:15:30 sharp.
+@editor wrote about the 2019-2023 plan.
+Release 4.11.2 fixes bug 2291-7.
+Prices rose from 1,200.00 to 1,350.75 in a year.
+"""
+
+
+def test_field_finds_other_forms_and_nothing_else():
+    field = personal_data.default_field()
+    lines = personal_data.labelled_lines(OTHER_LINES, personal_data.KINDS)
+    found = personal_data.all_spans([text for text, _ in lines], field)
+    got = {(i, *span[:3]) for i, spans in enumerate(found) for span in spans}
+    want = {(i, *span) for i, (_, spans) in enumerate(lines) for span in spans}
+    # The bracket before a number's first digits is not part of the match.
+    got = {(i, s - (lines[i][0][s - 1:s] == "("), k, e) for i, s, k, e in got}
+    assert len(got & want) >= 0.8 * len(want) and len(got & want) >= 0.9 * len(got)
+
+
+def test_best_labels_equal_all_sequences():
+    draw = np.random.default_rng(5)
+    kinds = len(personal_data.KINDS) + 1
+    field = personal_data.ShapeField(draw.normal(size=(3, personal_data.SHAPES, kinds)), draw.normal(size=(kinds, kinds)))
+    text = "a1 b@c 12\n+4 x-y\n7 (8) a:b z.z"
+    words = personal_data.words_of(text)
+    labels, around = personal_data.decode(words, field), personal_data._around(words)
+    for first, length in zip(words.first, words.length, strict=True):
+        def score(ways, at=first):
+            own = sum(field.shapes[i][around[i][at + n], k] for n, k in enumerate(ways) for i in range(3))
+            return own + sum(field.pairs[a, b] for a, b in itertools.pairwise(ways))
+        best = max(itertools.product(range(kinds), repeat=int(length)), key=score)
+        assert tuple(labels[first:first + length]) == best
