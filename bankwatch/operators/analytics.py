@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions.scalars import OPEN_END, full_name
@@ -156,6 +156,41 @@ def blacklist_unmatched_passports(blacklist: DataFrame, clients: DataFrame) -> D
     return joined.select("passport_num", "entry_dt", F.col("_s").isNotNull().alias("space_match"))
 
 
+def _with_letters_left_out(text: Column, most: int) -> Column:
+    """All texts that result from leaving out up to ``most`` characters, each once."""
+    found = F.array(text)
+    for _ in range(most):
+        shorter = F.flatten(F.transform(found, lambda t: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
+            lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))))
+        found = F.array_distinct(F.concat(found, shorter))
+    return found
+
+
+def blacklist_misspelt_passports(blacklist: DataFrame, clients: DataFrame, most: int = 2) -> DataFrame:
+    """Clients behind blacklisted passports that match nobody, allowing for up to ``most`` typing errors.
+
+    Two numbers within that edit distance become equal once each lacks up to
+    ``most`` of its characters, so they meet in a join of such shortened
+    numbers instead of being compared all with all. The distance of those that
+    meet is then measured. Spaces do not count; former passports do.
+    """
+    def squeezed(column: str) -> Column:
+        return F.replace(column, F.lit(" "), F.lit(""))
+
+    unmatched = blacklist_unmatched_passports(blacklist, clients).where("not space_match").select(
+        "passport_num", "entry_dt", squeezed("passport_num").alias("_listed"))
+    known = (clients.where(F.col("passport_num").isNotNull())
+             .select("client_id", F.col("passport_num").alias("client_passport"), squeezed("passport_num").alias("_own")).distinct())
+    left = unmatched.withColumn("_short", F.explode(_with_letters_left_out(F.col("_listed"), most)))
+    # Numbers that several clients had are shortened once.
+    right = known.select("_own").distinct().withColumn("_short", F.explode(_with_letters_left_out(F.col("_own"), most)))
+    distance = F.levenshtein("_listed", "_own")
+    near = (left.join(right, "_short").select("passport_num", "entry_dt", "_own", distance.alias("distance"))
+            .where(F.col("distance").between(1, most)).distinct())
+    return near.join(known, "_own").select("passport_num", "entry_dt", "client_id", "client_passport", "distance")
+
+
 def current_card_owner(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Who owns each live card now, from the live versions of card, account and client."""
     c = live_rows(cards).select("card_num", "account_num")

@@ -68,7 +68,9 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
         seen = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     else:
         seen = edges
-    low = seen.groupBy("src").agg(F.min("dst").alias("_low")).select("src", F.least("src", "_low").alias("_low"))
+    # Stored, so that both sides of the join are plain and adaptive execution can split a node with many links.
+    low = (seen.groupBy("src").agg(F.min("dst").alias("_low"))
+           .select("src", F.least("src", "_low").alias("_low")).checkpoint())
     joined = seen.join(low, "src")
     if larger:
         return joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_low").alias("dst"))

@@ -385,6 +385,12 @@ def blacklist_unmatched_passports(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.blacklist_unmatched_passports(s.blacklist, s.clients)
 
 
+def blacklist_misspelt_passports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose passport differs from an unmatched blacklisted one by a typing error or two."""
+    s = _state(spark, tables_dir)
+    return analytics.blacklist_misspelt_passports(s.blacklist, s.clients)
+
+
 def card_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card and day: transactions, declines and successful spend."""
     return analytics.card_daily_activity(_state(spark, tables_dir).transactions)
