@@ -36,6 +36,23 @@ def first_line_per_id(lines: DataFrame) -> DataFrame:
     return best.select("trans_id", *[F.col(f"k.{c}").alias(c) for c in _KEEP_ORDER])
 
 
+def valid_line_per_id(lines: DataFrame) -> DataFrame:
+    """One accepted line per ``trans_id``: of its last file, the line that a load of that file would keep."""
+    order = [c for c in _KEEP_ORDER if c != "update_dt"]
+    latest = F.min(F.struct((-F.unix_date("update_dt")).alias("_age"), *order, "update_dt")).alias("k")
+    best = lines.where(F.col("trans_id").isNotNull()).groupBy("trans_id").agg(latest)
+    return best.select("trans_id", *[F.col(f"k.{c}").alias(c) for c in _KEEP_ORDER])
+
+
+def corrected_transactions(fact: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Valid lines of ids that the fact stores with other values, or lacks, in the fact's columns."""
+    content = ["trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal"]
+    stored = fact.select("trans_id", F.struct(*content).alias("_stored"))
+    valid = valid_line_per_id(accepted)
+    return (valid.join(stored, "trans_id", "left").where(~F.struct(*content).eqNullSafe(F.col("_stored")))
+            .select(*FACT_TRANSACTION_COLUMNS, "file_name"))
+
+
 def load_transactions_fact(accepted: DataFrame) -> DataFrame:
     """Fact from all accepted lines: files in ascending date, the first load of an id wins."""
     return first_line_per_id(accepted).select(*FACT_TRANSACTION_COLUMNS, "file_name")

@@ -24,6 +24,7 @@ from bankwatch.plans import reports
 from bankwatch.plans.state import (
     FEED_TABLES,
     FeedTables,
+    accepted_lines,
     account_snapshots,
     build_state,
     card_snapshots,
@@ -578,3 +579,12 @@ def restate_fraud_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.run_until(TableLanding(feeds), TableSource(feeds))
     wh.restate_mart()
     return wh.mart()
+
+
+def apply_transaction_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact once transactions that later files sent again with other values are corrected."""
+    feeds = _feeds(spark, tables_dir)
+    wh = _fresh_warehouse(spark, "corrections")
+    wh.store_transactions(build_state(feeds).transactions)
+    wh.correct_transactions(accepted_lines(feeds))
+    return wh.transactions().select(*FACT_TRANSACTION_COLUMNS)

@@ -42,6 +42,7 @@ from bankwatch.operators.facts import (
     FACT_TRANSACTION_COLUMNS,
     append_blacklist,
     append_transactions,
+    corrected_transactions,
 )
 from bankwatch.operators.scd2 import (
     SPECS,
@@ -444,8 +445,7 @@ class Warehouse:
         (quarantined_transaction_lines(checked).drop("file_name")
          .write.mode("overwrite").parquet(self.path("quarantine", f"file_name={name}")))
         fresh = append_transactions(self.transactions(), accepted)
-        (fresh.withColumn("trans_day", F.to_date("trans_date"))
-         .write.mode("append").partitionBy("trans_day").parquet(self.path("fact_transactions")))
+        self.store_transactions(fresh)
         # Counted in the stored fact, so a repeated run records the same.
         inserted = self.transactions().where(F.col("file_name") == name).count()
         audit = checked.agg(
@@ -458,6 +458,40 @@ class Warehouse:
         checked.unpersist()
         return inserted
 
+    def store_transactions(self, rows: DataFrame, mode: str = "append") -> None:
+        """Write rows of the transaction fact into their days, or replace these days' rows."""
+        (rows.withColumn("trans_day", F.to_date("trans_date"))
+         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("trans_day").parquet(self.path("fact_transactions")))
+
+    def correct_transactions(self, accepted: DataFrame) -> list[_dt.date]:
+        """Replace stored transactions by what later files said about them; returns the days that were rewritten.
+
+        ``accepted`` holds the accepted lines of all files. Only the days that
+        lose or gain a corrected row are written again; watermarks stay as they
+        are. A run that stopped half-way is put right by the next one: ids that
+        it left in both days or in none are corrected like any other.
+        """
+        fact, work = self.transactions(), fresh_work_dir(self.spark, "corrections")
+        corrected_transactions(fact, accepted).write.parquet(f"{work}/corrected")
+        corrected = self.spark.read.parquet(f"{work}/corrected")
+        ids = corrected.select("trans_id").distinct()
+        # Days are few; the rows in them are not.
+        days = sorted(r[0] for r in fact.join(ids, "trans_id", "left_semi").select("trans_day").union(
+            corrected.select(F.to_date("trans_date"))).distinct().collect())
+        if not days:
+            return []
+        columns = [*FACT_TRANSACTION_COLUMNS, "file_name"]
+        kept = fact.where(F.col("trans_day").isin(days)).join(ids, "trans_id", "left_anti").select(*columns)
+        # Written aside first, since the days are read while they are replaced.
+        kept.unionByName(corrected.select(*columns)).write.parquet(f"{work}/days")
+        rewritten = self.spark.read.parquet(f"{work}/days")
+        self.store_transactions(rewritten, "overwrite")
+        left = {r[0] for r in rewritten.select(F.to_date("trans_date")).distinct().collect()}
+        for day in set(days) - left:
+            rewritten.limit(0).write.mode("overwrite").parquet(self.path("fact_transactions", f"trans_day={day.isoformat()}"))
+        return days
+
     def record_failed(self, err: UnusableFiles) -> None:
         """Keep what is wrong with transaction files that cannot be read."""
         for name, problem in err.problems.items():

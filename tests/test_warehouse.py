@@ -137,3 +137,32 @@ def test_a_backfilled_file_changes_only_its_day(spark, small_tables):
     tail = spark.read.parquet(wh.path("card_tail", "as_of=2025-02-26")).select("trans_id")
     expected = last_rows_before(wh.transactions(), DAY + dt.timedelta(1)).select("trans_id")
     assert sorted(tail.collect()) == sorted(expected.collect())
+
+
+def test_corrections_rewrite_only_their_days(spark):
+    def rows(*found):
+        return spark.createDataFrame(list(found), "trans_id string, at string, amt int, update_dt date, file_name string").selectExpr(
+            "trans_id", "cast(at as timestamp_ntz) trans_date", "cast(amt as decimal(14,2)) amt", "'c' card_num", "'PAYMENT' oper_type",
+            "'SUCCESS' oper_result", "cast(null as string) terminal", "update_dt", "file_name")
+
+    first, later = dt.date(2025, 2, 24), dt.date(2025, 2, 26)
+    loaded = [("same", "2025-02-24 10:00:00", 1, first, "f1"), ("amount", "2025-02-24 11:00:00", 2, first, "f1"),
+              ("moved", "2025-02-20 10:00:00", 3, first, "f1"), ("alone", "2025-02-22 10:00:00", 4, first, "f1")]
+    again = [("same", "2025-02-24 10:00:00", 1, later, "f3"), ("amount", "2025-02-24 11:00:00", 9, DAY, "f2"),
+             ("amount", "2025-02-24 11:00:00", 5, later, "f3"), ("amount", "2025-02-24 11:00:00", 6, later, "f3"),
+             ("moved", "2025-02-25 10:00:00", 3, DAY, "f2")]
+    wh = Warehouse(spark, fresh_work_dir(spark, "test"))
+    wh.store_transactions(rows(*loaded))
+    lines = rows(*loaded, *again)
+    expected = [("alone", 4, first), ("amount", 5, later), ("moved", 3, DAY), ("same", 1, first)]
+    untouched = spark.read.parquet(wh.path("fact_transactions", "trans_day=2025-02-22")).inputFiles()
+    assert wh.correct_transactions(lines) == [dt.date(2025, 2, 20), first, DAY]
+    for _ in range(2):
+        stored = wh.transactions().orderBy("trans_id").collect()
+        assert [(r.trans_id, r.amt, r.update_dt) for r in stored] == expected
+        assert wh.correct_transactions(lines) == []
+    assert spark.read.parquet(wh.path("fact_transactions", "trans_day=2025-02-22")).inputFiles() == untouched
+    # As if a run had stopped between the two days of a moved row.
+    wh.store_transactions(rows(loaded[2]))
+    wh.correct_transactions(lines)
+    assert [(r.trans_id, r.amt, r.update_dt) for r in wh.transactions().orderBy("trans_id").collect()] == expected
