@@ -232,9 +232,9 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
 
     Only open versions take part in the join; closed versions are appended
     unchanged. Applying the same snapshot twice changes nothing, because the
-    second pass finds every key already matching its open row. A version that
-    starts on ``as_of`` itself is replaced in place rather than closed before
-    it began.
+    second pass finds every key already matching its open row. A first version
+    that starts on the key's creation date may be closed before it began, if
+    that date lies ahead; ``replay_history`` does the same.
     """
     key = spec.key
     day = F.lit(as_of)
@@ -262,25 +262,19 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
     yesterday = F.date_sub(day, 1)
     has_open = F.col("o_flag").isNotNull()
     present = F.col("s_v").isNotNull()
-    starts_before = F.col("o_start") < day
     differs = ~F.col("o_t").eqNullSafe(F.col("s_t"))
     keep = F.array(F.struct(F.col("o_v").alias("v"), F.col("o_start").alias("start_dt"),
                             open_end.alias("end_dt"), F.col("o_flag").alias("deleted_flg")))
     rows = (
         F.when(~has_open, F.array(version("s_v", F.col("s_first"), open_end, LIVE)))
         .when(present & ((F.col("o_flag") == DELETED) | differs),
-              F.when(starts_before,
-                     F.array(F.struct(F.col("o_v").alias("v"), F.col("o_start").alias("start_dt"),
-                                      yesterday.alias("end_dt"),
-                                      F.col("o_flag").alias("deleted_flg")),
-                             version("s_v", day, open_end, LIVE)))
-              .otherwise(F.array(version("s_v", F.col("o_start"), open_end, LIVE))))
+              F.array(F.struct(F.col("o_v").alias("v"), F.col("o_start").alias("start_dt"),
+                               yesterday.alias("end_dt"), F.col("o_flag").alias("deleted_flg")),
+                      version("s_v", day, open_end, LIVE)))
         .when(present, keep)
         .when(F.col("o_flag") == LIVE,
-              F.when(starts_before,
-                     F.array(version("o_v", F.col("o_start"), yesterday, LIVE),
-                             version("o_v", day, open_end, DELETED)))
-              .otherwise(F.array(version("o_v", F.col("o_start"), open_end, DELETED))))
+              F.array(version("o_v", F.col("o_start"), yesterday, LIVE),
+                      version("o_v", day, open_end, DELETED)))
         .otherwise(keep)
     )
     merged = joined.select(key, F.explode(rows).alias("r")).select(

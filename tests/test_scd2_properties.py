@@ -26,15 +26,34 @@ def snapshot_days():
     return st.lists(day, min_size=1, max_size=4)
 
 
-def as_rows(days):
+def as_rows(days, created=dt.date(2020, 1, 1)):
     start = dt.date(2021, 3, 1)
     out = []
     for i, snap in enumerate(days):
         for key, value in snap.items():
-            out.append((key, value, dt.date(2020, 1, 1), start + dt.timedelta(days=2 * i)))
+            out.append((key, value, created, start + dt.timedelta(days=2 * i)))
     return out
 
 
+def merged(spark, data, spec):
+    """The history after merging one snapshot day after another."""
+    hist = scd2.empty_history(spark, spec, {})
+    for (day,) in sorted(data.select("snapshot_dt").distinct().collect()):
+        snap = data.where(F.col("snapshot_dt") == day)
+        prepared = scd2.prepare_snapshots(snap, spec).drop("snapshot_dt")
+        hist = scd2.merge_snapshot(hist, prepared, spec, day).checkpoint()
+    return hist
+
+
+def test_replay_equals_fold_for_creation_dates_ahead(spark):
+    shared_dir(spark)
+    days = [{"c1": "a1", "c2": "a1", "c3": "a1"}, {"c1": "a2", "c3": "a1"}, {"c1": "a2", "c2": "a1", "c3": None}]
+    for created in (dt.date(2021, 3, 3), dt.date(2021, 3, 9)):
+        data = spark.createDataFrame(as_rows(days, created), DDL)
+        cols = scd2.history_columns(scd2.CARDS)
+        assert rows(scd2.replay_history(data, scd2.CARDS).select(*cols)) == rows(merged(spark, data, scd2.CARDS).select(*cols))
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(days=snapshot_days())
 def test_replay_equals_fold_and_keeps_the_laws(spark, days):
@@ -43,13 +62,8 @@ def test_replay_equals_fold_and_keeps_the_laws(spark, days):
     spec = scd2.CARDS
     replayed = scd2.replay_history(data, spec).cache()
 
-    hist = scd2.empty_history(spark, spec, {})
-    for day in sorted({r[3] for r in as_rows(days)}):
-        snap = data.where(F.col("snapshot_dt") == day)
-        prepared = scd2.prepare_snapshots(snap, spec).drop("snapshot_dt")
-        hist = scd2.merge_snapshot(hist, prepared, spec, day).checkpoint()
     cols = scd2.history_columns(spec)
-    assert rows(replayed.select(*cols)) == rows(hist.select(*cols))
+    assert rows(replayed.select(*cols)) == rows(merged(spark, data, spec).select(*cols))
 
     audit = history_integrity(replayed, "card", "card_num").first()
     assert audit["bad_keys"] == 0
