@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankwatch.session import shared_dir
+from bankwatch.session import fresh_work_dir, shared_dir
 
 # ASCII white space, and the words between it.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -57,6 +57,13 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, written once as Parquet to the cluster's shared folder: smaller than ``frozen`` for long texts."""
+    folder = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it is counted to be small, else left to a shuffled join."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df

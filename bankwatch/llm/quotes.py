@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankwatch.llm.common import SPACES, frozen, running_totals, whole_text
+from bankwatch.llm.common import SPACES, frozen, running_totals, whole_text, written
 
 QUOTE = r"^[ \t]*(?:>[ \t]*)+"
 # The line that mail programs put before a quote.
@@ -118,10 +118,11 @@ def build_conversations(messages: DataFrame, thread_column: str = "conv_id", tur
     """
     new = ["first_turn", "reply_to", "depth", "position"]
     kept = [c for c in messages.columns if c not in new]
-    rows = messages.select(*kept).dropDuplicates().withColumns({
+    # Read three times below: once written, the messages are not put together again for each.
+    rows = written(messages.select(*kept).dropDuplicates().withColumns({
         "_thread": F.coalesce(F.concat(F.lit("="), F.col(thread_column).cast("string")), F.xxhash64(*kept).cast("string")),
         "_message": F.struct(F.coalesce(F.col(turn_column).cast("long"), F.lit(-1)).alias("turn"),
-                             F.xxhash64(*kept).alias("hash"))})
+                             F.xxhash64(*kept).alias("hash"))}), "messages")
     texts = rows.select(F.col("_thread").alias("thread"), F.col("_message").alias("message"),
                         whole_text(text_column).alias("text"))
     linked = texts.select("thread", "message").join(replies(texts), ["thread", "message"], "left")
