@@ -142,3 +142,17 @@ def test_xlsx_decoding(spark):
     assert rows(got) == [
         (None, "9999 000000", None, "passport_blacklist_01032024.xlsx"),
         (dt.date(2024, 3, 1), "1234 567890", "Новоречинск", "passport_blacklist_01032024.xlsx")]
+
+
+def test_lines_are_read_once_for_headers_and_once_for_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = [("f.txt", line) for line in [HEADER, *LINES]]
+    lines = spark.createDataFrame(texts, "file_name string, value string").mapInPandas(counted, "file_name string, value string")
+    assert len(transactions.parse_transaction_text(lines).collect()) == len(LINES)
+    assert read.value == 2 * len(texts)
