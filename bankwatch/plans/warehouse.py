@@ -418,7 +418,9 @@ class Warehouse:
             backfilled = [r["file_name"] for r in self._read("file_dt date, file_name string", "backfilled").collect()]
             late = fact.where((F.col("trans_day") < F.lit(prev))
                               & ((F.col("update_dt") > F.lit(prev)) | F.col("file_name").isin(backfilled)))
-            candidates = old.unionByName(recent).unionByName(late).dropDuplicates(["trans_id"])
+            # A row loaded since may stand in the old tail too, after runs out of date order.
+            since = recent.unionByName(late)
+            candidates = old.join(since.select("trans_id"), "trans_id", "left_anti").unionByName(since)
         tail = last_rows_before(candidates.where(F.col("card_num").isNotNull()), day)
         path = self.path("card_tail", f"as_of={day.isoformat()}")
         tail.select(*[c.split(" ")[0] for c in FACT_DDL.split(", ")]).write.mode(

@@ -166,3 +166,13 @@ def test_corrections_rewrite_only_their_days(spark):
     wh.store_transactions(rows(loaded[2]))
     wh.correct_transactions(lines)
     assert [(r.trans_id, r.amt, r.update_dt) for r in wh.transactions().orderBy("trans_id").collect()] == expected
+
+
+def test_a_card_tail_takes_one_shuffle(spark, capsys):
+    fact = spark.range(40).selectExpr(
+        "cast(id as string) trans_id", "if(id % 4 = 0, 'rare', 'busy') card_num",
+        "timestamp_ntz'2025-02-20 00:00:00' + make_dt_interval(0, cast(3 * id as int)) trans_date")
+    tail = last_rows_before(fact, DAY)
+    tail.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(int(r.trans_id) for r in tail.collect()) == [28, 32, 36, 37, 38, 39]
