@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bankwatch.operators import graph, runs
-from bankwatch.operators.sequence import sequence_neighbours
+from bankwatch.operators.sequence import busy_keys, in_all_parts, sequence_neighbours, with_parts
 from tests.conftest import rows
 
 BASE = dt.datetime(2021, 3, 1)
@@ -43,6 +43,23 @@ def test_neighbours_equal_plain_window(spark):
     assert rows(got.select(*want.columns)) == rows(want)
 
 
+def test_only_busy_keys_are_cut_and_joined_rows_stay_where_they_are(spark):
+    df = spark.createDataFrame(random_rows(), DDL)
+    busy = busy_keys(df, "card_num", 200)
+    assert [r[0] for r in busy.collect()] == ["hot"]
+    owners = df.select(F.col("card_num").alias("owned")).distinct()
+    joined = with_parts(df, "card_num", busy, F.to_date("trans_date")).hint("merge").join(
+        in_all_parts(owners, "owned", busy).withColumnRenamed("part", "owned_part"),
+        (F.col("card_num") == F.col("owned")) & (F.col("part") == F.col("owned_part")), "left")
+    got = sequence_neighbours(joined, "card_num", ["trans_date", "trans_id"], F.to_date("trans_date"),
+                              ["amt"], 3, ["terminal_city"], part="part")
+    w = Window.partitionBy("card_num").orderBy("trans_date", "trans_id")
+    want = df.select("*", *[F.lag("amt", k).over(w).alias(f"prev_amt_{k}") for k in (1, 2, 3)],
+                     F.lead("terminal_city").over(w).alias("next_terminal_city"))
+    assert rows(got.select(*want.columns)) == rows(want)
+    assert got.where("part > 0").select("part").distinct().count() == 4
+
+
 def test_sessions_and_runs_brute_force(spark):
     data = random_rows(seed=11)
     df = spark.createDataFrame(data, DDL)
