@@ -4,8 +4,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from bankwatch.operators import sequence
 from bankwatch.operators.enrich import ENRICHED_COLUMNS
 from bankwatch.operators.investigation import (
     activity_after_first_alert,
@@ -21,7 +23,9 @@ FACT = ("trans_id string, card_num string, trans_date timestamp_ntz, amt decimal
         "oper_result string, terminal string")
 
 
-def test_velocity_equals_brute_force(spark):
+@pytest.mark.parametrize("busy", [50, 100_000])
+def test_velocity_equals_brute_force(spark, monkeypatch, busy):
+    monkeypatch.setattr(sequence, "BUSY_ROWS", busy)
     rng = random.Random(3)
     data = [(f"t{i:03d}", rng.choice(["hot", "hot", "a", "b", None]), START + dt.timedelta(hours=rng.randrange(300)),
              Decimal(rng.randrange(1, 900)), rng.choice(["SUCCESS", "REJECT", None]), rng.choice(["A", "B", "C", None]))
