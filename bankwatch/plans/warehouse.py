@@ -286,7 +286,6 @@ class Warehouse:
     def _write_history(self, entity: str, hist: DataFrame, day: _dt.date, revision: int | None = None) -> None:
         spec = SPECS[entity]
         (hist.select(*history_columns(spec))
-         .repartition(spec.key)
          .write.mode("overwrite")
          .parquet(self._version_path(entity, day, revision)))
 
@@ -432,7 +431,7 @@ class Warehouse:
     def _merge(self, entity: str, snapshot: DataFrame, day: _dt.date,
                versions: dict[str, _dt.date]) -> None:
         spec: DimensionSpec = SPECS[entity]
-        prepared = prepare_snapshots(snapshot, spec).drop("snapshot_dt")
+        prepared = prepare_snapshots(snapshot, spec, day=day).drop("snapshot_dt")
         merged = merge_snapshot(self.history(entity, versions), prepared, spec, day)
         self._write_history(entity, merged, day)
 

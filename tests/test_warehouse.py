@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from bankwatch.operators import facts
 from bankwatch.operators.graph import connected_components
 from bankwatch.plans.jobs import load_reconciliation
 from bankwatch.plans.reports import last_rows_before
@@ -176,3 +177,16 @@ def test_a_card_tail_takes_one_shuffle(spark, capsys):
     tail.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert sorted(int(r.trans_id) for r in tail.collect()) == [28, 32, 36, 37, 38, 39]
+
+
+def test_a_large_batch_leaves_most_stored_ids_where_they_are(spark, monkeypatch):
+    def lines(ids):
+        return ids.selectExpr(
+            "cast(id as string) trans_id", "timestamp_ntz'2025-02-25 10:00:00' trans_date", "cast(1 as decimal(14,2)) amt", "'c' card_num",
+            "'PAYMENT' oper_type", "'SUCCESS' oper_result", "'T' terminal", "date'2025-02-25' update_dt", "'f' file_name")
+
+    monkeypatch.setattr(facts, "BROADCAST_IDS", 100)
+    stored, batch = lines(spark.range(50_000)), lines(spark.range(49_000, 52_000))
+    assert sorted(int(r.trans_id) for r in facts.append_transactions(stored, batch).collect()) == list(range(50_000, 52_000))
+    sent = {int(r.trans_id) for r in facts.possibly_among(stored.select("trans_id"), batch.select("trans_id"), 3_000).collect()}
+    assert sent >= set(range(49_000, 50_000)) and len(sent) < 8_000
