@@ -123,3 +123,13 @@ def test_replay_equals_daily_merges(spark, small_tables, entity):
     audit = history_integrity(replayed, entity, spec.key).first()
     assert audit["bad_keys"] == 0
     assert audit["open_rows"] == audit["keys"]
+
+
+def test_a_merge_shuffles_each_row_of_a_snapshot_once(spark, capsys):
+    day = D(2021, 3, 1)
+    snapshot = spark.createDataFrame([("c", "a", None, day)] * 2, "card_num string, account_num string, create_dt date, snapshot_dt date")
+    prepared = scd2.prepare_snapshots(snapshot, scd2.CARDS, day=day)
+    prepared.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "min(" not in plan[plan.index("Exchange"):]
+    assert prepared.count() == 1
