@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bankwatch.operators import graph, runs
-from bankwatch.operators.sequence import busy_keys, in_all_parts, sequence_neighbours, with_parts
+from bankwatch.operators import graph, runs, sequence
+from bankwatch.operators.sequence import busy_keys, in_all_parts, sequence_neighbours, stored_busy_keys, with_parts
 from tests.conftest import rows
 
 BASE = dt.datetime(2021, 3, 1)
@@ -139,3 +139,14 @@ def test_components_against_union_find(spark):
     want = sorted((c, min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g)
     got = rows(graph.linked_client_groups(cl, ac))
     assert got == want
+
+
+def test_stored_rows_are_counted_in_groups_of_keys(spark, monkeypatch, capsys):
+    df = spark.range(400).selectExpr("if(id < 300, 'busy', cast(id as string)) card_num")
+    for most, expected in ((200, ["busy"]), (300, [])):
+        monkeypatch.setattr(sequence, "BUSY_ROWS", most)
+        found = stored_busy_keys(df, "card_num")
+        assert [r._busy for r in found.collect()] == expected
+    # Without a busy key the plan holds nothing that would have to be counted.
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bankwatch.operators import facts
+from bankwatch.operators.enrich import with_terminal
 from bankwatch.operators.graph import connected_components
 from bankwatch.plans.jobs import load_reconciliation
-from bankwatch.plans.reports import last_rows_before
+from bankwatch.plans.reports import day_window_input, last_rows_before
 from bankwatch.plans.state import FeedTables
-from bankwatch.plans.warehouse import TableLanding, TableSource, Warehouse
+from bankwatch.plans.warehouse import HISTORY_DDL, TableLanding, TableSource, Warehouse
 from bankwatch.session import fresh_work_dir
 from bankwatch.sources.transactions import UnusableFiles, parse_transaction_text
 
@@ -190,3 +191,27 @@ def test_a_large_batch_leaves_most_stored_ids_where_they_are(spark, monkeypatch)
     assert sorted(int(r.trans_id) for r in facts.append_transactions(stored, batch).collect()) == list(range(50_000, 52_000))
     sent = {int(r.trans_id) for r in facts.possibly_among(stored.select("trans_id"), batch.select("trans_id"), 3_000).collect()}
     assert sent >= set(range(49_000, 50_000)) and len(sent) < 8_000
+
+
+def test_a_day_reads_only_declines_that_a_success_may_follow(spark):
+    # Three cards' rows before the day, oldest first: R was declined, S succeeded.
+    rows = [(f"{card}{i}", card, i, {"R": "REJECT", "S": "SUCCESS"}.get(result))
+            for card, results in (("a", "RSRR"), ("b", "RRS"), ("c", "RRRR"), ("d", "R?R")) for i, result in enumerate(results)]
+    fact = spark.createDataFrame(rows, "trans_id string, card_num string, n int, oper_result string").selectExpr(
+        "trans_id", "card_num", "oper_result", "timestamp_ntz'2025-02-20 00:00:00' + make_dt_interval(0, n) trans_date")
+    before = day_window_input(fact, DAY)
+    assert sorted(r.trans_id for r in before.collect()) == ["a2", "a3", "c1", "c2", "c3", "d2"]
+
+
+def test_terminals_are_sent_to_the_fact(spark, capsys):
+    fact = spark.createDataFrame([("1", "t", DAY), ("2", None, DAY)], "trans_id string, terminal string, trans_date date")
+    terminals = spark.createDataFrame([("t", "ATM", "City", "Street", DAY, dt.date(2999, 12, 31), "0")], HISTORY_DDL["terminal"])
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_terminal(fact, terminals)
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert {r.trans_id: r.terminal_city for r in found.collect()} == {"1": "City", "2": None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
