@@ -46,6 +46,7 @@ from bankwatch.operators.facts import (
     append_blacklist,
     append_transactions,
     corrected_transactions,
+    repeated_ids,
 )
 from bankwatch.operators.scd2 import (
     SPECS,
@@ -460,8 +461,10 @@ class Warehouse:
         accepted = accepted_transaction_lines(checked)
         (quarantined_transaction_lines(checked).drop("file_name")
          .write.mode("overwrite").parquet(self.path("quarantine", f"file_name={name}")))
-        fresh = append_transactions(self.transactions(), accepted)
-        self.store_transactions(fresh)
+        fact = self.transactions()
+        repeated = repeated_ids(fact, accepted).persist()
+        self.store_transactions(append_transactions(fact, accepted, repeated))
+        repeated.unpersist()
         # Counted in the stored fact, so a repeated run records the same.
         inserted = self.transactions().where(F.col("file_name") == name).count()
         audit = checked.agg(

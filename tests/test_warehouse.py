@@ -193,6 +193,21 @@ def test_a_large_batch_leaves_most_stored_ids_where_they_are(spark, monkeypatch)
     assert sent >= set(range(49_000, 50_000)) and len(sent) < 8_000
 
 
+def test_only_lines_of_repeated_ids_are_shuffled(spark):
+    def lines(ids, amount):
+        return ids.selectExpr(
+            "cast(id as string) trans_id", "timestamp_ntz'2025-02-25 10:00:00' trans_date", f"cast({amount} as decimal(14,2)) amt", "'c' card_num",
+            "'PAYMENT' oper_type", "'SUCCESS' oper_result", "'T' terminal", "date'2025-02-25' update_dt", "'f' file_name")
+
+    stored = lines(spark.range(1_000), 1)
+    batch = lines(spark.range(990, 30_000), 3).union(lines(spark.range(20_000, 20_010), 2)).union(lines(spark.range(1), 1).withColumn("trans_id", F.lit(None)))
+    repeated = facts.repeated_ids(stored, batch)
+    assert repeated.count() == 20
+    added = {r.trans_id: r.amt for r in facts.append_transactions(stored, batch).collect()}
+    assert added == {str(i): 2 if 20_000 <= i < 20_010 else 3 for i in range(1_000, 30_000)}
+    assert facts.split_by_ids(batch, repeated, batch.count())[0].count() < 100
+
+
 def test_a_day_reads_only_declines_that_a_success_may_follow(spark):
     # Three cards' rows before the day, oldest first: R was declined, S succeeded.
     rows = [(f"{card}{i}", card, i, {"R": "REJECT", "S": "SUCCESS"}.get(result))
